@@ -159,3 +159,26 @@ def violation_rows(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def passing_rows(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size(VIOLATIONS) == 0).drop(VIOLATIONS, KEY_ROWS)
+
+
+def conform_for_staging(
+    rows: DataFrame, type_list: Sequence[tuple[str, str]], geometry: Sequence[str] = (), money: Sequence[str] = ()
+) -> DataFrame:
+    """Declared types, normalised points and rounded money in a single ``select``.
+
+    Wide staging rows (hundreds of typed columns) are conformed in one
+    projection, never column by column.
+    """
+    from ..functions.geo import normalize_point
+
+    conformed = conform_schema(rows, type_list)
+    geo, cash = set(geometry), set(money)
+    out = []
+    for c in conformed.columns:
+        if c in geo:
+            out.append(normalize_point(F.col(c)).alias(c))
+        elif c in cash:
+            out.append(round_money(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return conformed.select(*out)

@@ -37,8 +37,8 @@ def changed_in_window(
         return rows.select(*keys, created, updated).limit(0)
     candidates = rows.filter(changed(rows, window, created, updated)).select(*keys).distinct()
     history = rows.join(candidates, list(keys), "left_semi")
-    latest = latest_per_key(history.select(*keys, created, updated), keys, updated=updated, created=created)
-    return latest.filter(changed(latest, window, created, updated))
+    latest = latest_per_key(history, keys, updated=updated, created=created)
+    return latest.filter(changed(latest, window, created, updated)).select(*keys, created, updated)
 
 
 def mark_reprocess(rows: DataFrame, quarantined: DataFrame | None, keys: Sequence[str]) -> DataFrame:
