@@ -30,7 +30,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, lookup_on: str) ->
 
 def restrict_to(rows: DataFrame, column: str, keys: DataFrame, key_column: str) -> DataFrame:
     """Rows whose ``column`` value occurs in ``keys``; nulls match nothing."""
-    wanted = keys.select(F.col(key_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
+    wanted = keys.select(F.col(key_column).alias(column)).filter(F.col(column).isNotNull())
     return rows.join(wanted, column, "left_semi")
 
 
@@ -78,17 +78,25 @@ class Hop:
 def join_latest_chain(rows: DataFrame, hops: Sequence[Hop]) -> DataFrame:
     """Fold newest-row and lookup joins along a chain; a miss nulls every later hop.
 
-    Each hop's table is first reduced to the keys the chain reaches, so the
-    chain costs a shuffle of the reached history only.
+    Each hop's table is first reduced to the keys the chain can reach: the
+    first hop's to the values on ``rows``, each later hop's to the values of
+    the previous hop's table.  The reductions depend only on those small side
+    tables, never on the joined rows, so the plan stays linear in the hops.
     """
+    reach = rows.select(F.col(hops[0].via).alias("_reached")) if hops else None
+    sides = []
     for hop in hops:
-        reached = rows.select(F.col(hop.via).alias("_reached"))
         if hop.latest:
-            side = latest_related(hop.rows, hop.key, hop.table, hop.columns, restrict=reached,
+            side = latest_related(hop.rows, hop.key, hop.table, hop.columns, restrict=reach,
                                   restrict_column="_reached")
         else:
-            side = prefixed(restrict_to(hop.rows, hop.key, reached, "_reached"), hop.table,
+            side = prefixed(restrict_to(hop.rows, hop.key, reach, "_reached"), hop.table,
                             [hop.key] + [c for c in hop.columns if c != hop.key])
+        sides.append((hop, side))
+        nxt = hops[len(sides)] if len(sides) < len(hops) else None
+        if nxt is not None:
+            reach = side.select(F.col(nxt.via).alias("_reached"))
+    for hop, side in sides:
         rows = rows.join(side, rows[hop.via] == side[f"{hop.table}_{hop.key}"], "left")
     return rows
 
@@ -96,6 +104,7 @@ def join_latest_chain(rows: DataFrame, hops: Sequence[Hop]) -> DataFrame:
 def probe_parent(children: DataFrame, fk: str, parents: DataFrame, parent_key: str, alias: str) -> DataFrame:
     """Add ``alias``: the foreign key when some parent row carries it, else null."""
     keys = restrict_to(parents.select(parent_key), parent_key, children, fk).distinct()
+    # distinct: a parent stored in many versions must not repeat the child row
     found = keys.select(F.col(parent_key).alias(alias))
     return children.join(found, children[fk] == found[alias], "left")
 

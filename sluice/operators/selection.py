@@ -35,7 +35,7 @@ def changed_in_window(
     """Keys whose newest version was created or updated inside the window, with those two times."""
     if window.empty:
         return rows.select(*keys, created, updated).limit(0)
-    candidates = rows.filter(changed(rows, window, created, updated)).select(*keys).distinct()
+    candidates = rows.filter(changed(rows, window, created, updated)).select(*keys)
     history = rows.join(candidates, list(keys), "left_semi")
     latest = latest_per_key(history, keys, updated=updated, created=created)
     return latest.filter(changed(latest, window, created, updated)).select(*keys, created, updated)
@@ -74,8 +74,7 @@ def select_incremental(
     ).select(*keys)
     if quarantined is not None:
         touched = touched.unionByName(quarantined.select(*keys))
-    candidates = touched.distinct()
-    narrowed = history.join(candidates, keys, "left_semi")
+    narrowed = history.join(touched, keys, "left_semi")
     latest = latest_per_key(narrowed, keys, updated=updated, created=created, count_as=VERSIONS)
     latest = mark_reprocess(latest, quarantined, keys)
     flagged = latest.withColumn(IN_REQUESTED, changed(latest, requested, created, updated)).withColumn(

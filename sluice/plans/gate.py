@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,16 +77,17 @@ def gate_entity(
         summary = empty_run_summary(spark, run, entity.staging_table)
     else:
         meta = attach_rule_metadata(results, dimension)
-        verdicts = replace(store, f"{entity.staging_table}_verdicts", record_verdicts(meta), trigger_id)
+        verdicts = record_verdicts(meta).persist(StorageLevel.MEMORY_AND_DISK)
         judged = judge_staging(staging, verdicts, entity.uid)
         good, bad = route(_good_table(spark, store, entity), store.read(entity.bad_table), judged, entity.keys)
-        store.write(entity.good_table, good, trigger_id)
-        store.write(entity.bad_table, bad, trigger_id)
+        store.write_many({entity.good_table: good, entity.bad_table: bad}, trigger_id)
         after_step("route")
         counts = run_counts(verdicts).first().asDict()
         summary = run_summary(run, entity.staging_table, counts, business_rule_fail_counts(business_rule_failures(meta)))
     append(store, SUMMARIES, summary, id_column="trigger_id", note=trigger_id)
     after_step("summary")
+    if verdicts is not None:
+        verdicts = verdicts.unpersist()
     appended = store.read(SUMMARIES).filter(F.col("trigger_id") == trigger_id)
     return Gated(results, verdicts, appended)
 

@@ -24,14 +24,17 @@ from .entities import Entity
 RAW_GEOMETRY = "_raw_"
 
 
-def formed_rows(wh: Warehouse, entity: Entity, run: Run, quarantined: DataFrame | None) -> DataFrame:
-    """Selected, enriched and conformed rows, before the contract check.
+def selected_rows(wh: Warehouse, entity: Entity, run: Run, quarantined: DataFrame | None) -> DataFrame:
+    """Newest versions of the keys the run stages, with status columns."""
+    return select_incremental(wh.read(entity.source), entity.keys, run, quarantined)
+
+
+def formed_rows(wh: Warehouse, entity: Entity, selected: DataFrame) -> DataFrame:
+    """Selected rows enriched and conformed, before the contract check.
 
     Geometry columns hold the normalised point; the cleaned source text is
     kept in ``_raw_<column>`` for the conversion counts.
     """
-    history = wh.read(entity.source)
-    selected = select_incremental(history, entity.keys, run, quarantined)
     enriched = entity.enrich(selected, wh) if entity.enrich else selected
     conformed = conform_schema(enriched.select(*entity.staging_columns), entity.type_list)
     geometry = set(entity.geometry)
@@ -40,9 +43,9 @@ def formed_rows(wh: Warehouse, entity: Entity, run: Run, quarantined: DataFrame
     return conformed.select(*cols, *raw)
 
 
-def checked_rows(wh: Warehouse, entity: Entity, run: Run, quarantined: DataFrame | None) -> DataFrame:
+def checked_rows(wh: Warehouse, entity: Entity, selected: DataFrame) -> DataFrame:
     """Formed rows with the contract violations each one breaks."""
-    return check_contract(formed_rows(wh, entity, run, quarantined), entity.keys, entity.money, entity.text_limits)
+    return check_contract(formed_rows(wh, entity, selected), entity.keys, entity.money, entity.text_limits)
 
 
 def staging_rows(checked: DataFrame, entity: Entity) -> DataFrame:
@@ -95,8 +98,15 @@ def quarantined_keys(store: TableStore, entity: Entity, run: Run) -> DataFrame |
 
 
 def stage_entity(spark: SparkSession, wh: Warehouse, store: TableStore, entity: Entity, run: Run) -> Staged:
-    """Replace the staging table with this run's records and record contract violations."""
-    checked = checked_rows(wh, entity, run, quarantined_keys(store, entity, run)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Replace the staging table with this run's records and record contract violations.
+
+    The selected rows feed every enrichment join and the checked rows feed
+    three writes, so both are persisted once for the step.
+    """
+    selected = selected_rows(wh, entity, run, quarantined_keys(store, entity, run)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    checked = checked_rows(wh, entity, selected).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         note = run.trigger_id(entity.staging_table)
         staging = replace(store, entity.staging_table, staging_rows(checked, entity), note)
@@ -107,4 +117,5 @@ def stage_entity(spark: SparkSession, wh: Warehouse, store: TableStore, entity:
         geometry = replace(store, f"{entity.staging_table}_geometry", geometry_status_counts(checked, raw), note)
     finally:
         checked.unpersist()
+        selected.unpersist()
     return Staged(staging, violations, geometry)

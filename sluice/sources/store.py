@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +46,7 @@ class TableStore:
         self.seeds = dict(seeds or {})
         self._log = f"{self.root}/_commits"
         self._current: dict[str, tuple[int, str]] = self._load_log()
+        self._schemas: dict[str, T.StructType] = {}
 
     def _load_log(self) -> dict[str, tuple[int, str]]:
         try:
@@ -68,7 +68,10 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         if name in self._current:
-            return self.spark.read.parquet(self._current[name][1])
+            reader = self.spark.read
+            if name in self._schemas:
+                reader = reader.schema(self._schemas[name])
+            return reader.parquet(self._current[name][1])
         seed = self.seeds.get(name)
         if seed is None:
             raise KeyError(f"no table {name!r} in store {self.root}")
@@ -76,14 +79,51 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, note: str = "") -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the stored rows."""
-        version = self.version(name) + 1
-        path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        commit = [(name, version, path, note, datetime.now())]
-        self.spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        self._current[name] = (version, path)
+        self.write_many({name: df}, note)
         return self.read(name)
 
+    def write_many(self, tables: Mapping[str, DataFrame], note: str = "") -> None:
+        """Write new versions of several tables and commit them together.
+
+        The data folders are written first; one append to the commit log then
+        makes all of them current at once, so readers never see half of it.
+        """
+        staged = {}
+        for name, df in tables.items():
+            version = self.version(name) + 1
+            path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+            df.write.mode("errorifexists").parquet(path)
+            staged[name] = (version, path, df.schema)
+        self._commit({name: (v, p) for name, (v, p, _) in staged.items()}, note)
+        for name, (version, path, schema) in staged.items():
+            self._current[name] = (version, path)
+            self._schemas[name] = schema
+
+    def append_in_place(self, name: str, rows: DataFrame) -> None:
+        """Add rows to the current version's folder of a table the store has written.
+
+        Parquet appends add files under a job commit, so a failed append adds
+        nothing; callers skip rows already present to make retries harmless.
+        """
+        rows.write.mode("append").parquet(self._current[name][1])
+
+    def owns(self, name: str) -> bool:
+        return name in self._current
+
+    def _commit(self, versions: Mapping[str, tuple[int, str]], note: str) -> None:
+        entries = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(version).cast("bigint").alias("version"),
+                F.lit(path).alias("path"),
+                F.lit(note).alias("note"),
+                F.localtimestamp().alias("committed_at"),
+            )
+            for name, (version, path) in versions.items()
+        ]
+        commit = self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*entries)))
+        commit.write.mode("append").parquet(self._log)
+
 
 # ---------------------------------------------------------------------------
 # Sinks
@@ -121,13 +161,19 @@ def upsert(
 def append(
     store: TableStore, name: str, rows: DataFrame, id_column: str | None = None, note: str = ""
 ) -> DataFrame:
-    """Add rows; with ``id_column``, rows whose id is already stored are skipped."""
+    """Add rows; with ``id_column``, rows whose id is already stored are skipped.
+
+    The first append copies a seeded table into the store; later appends add
+    files to the store's own folder without rewriting earlier rows.
+    """
     current = store.read(name)
     if id_column is not None:
         rows = rows.join(current.select(id_column).distinct(), id_column, "left_anti")
-    if rows.isEmpty():
-        return current
-    return store.write(name, current.unionByName(rows, allowMissingColumns=True), note)
+    rows = rows.select(*[F.col(c).cast(current.schema[c].dataType) for c in current.columns])
+    if store.owns(name):
+        store.append_in_place(name, rows)
+        return store.read(name)
+    return store.write(name, current.unionByName(rows), note)
 
 
 def keep_unless(delete: Column) -> Column:
