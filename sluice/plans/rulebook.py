@@ -73,14 +73,14 @@ REPORT_RULES = (
 REPORT_GROUP = ("businessrule", "datasetcode", "table_name", "businessrulename", "uid", "errorfield")
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per rule, record and field over the whole project history: the usual description,
-    summed count and time span, sorted by the six group columns.
+def history_quality_report(rows: DataFrame) -> DataFrame:
+    """Per rule, record and field over project versions: the usual description, summed
+    count and time span, sorted by the six group columns.
 
-    The three rules are evaluated in one scan and stacked with ``inline``.
+    The three rules are evaluated in one scan and stacked with ``inline``; the
+    hot keys of the history are combined map-side by the aggregation.
     """
-    rows = Warehouse(spark, root).project_versions.select("projectid", "planday", "createddate", "updateddate")
-    counted = with_key_repeats(rows, "projectid")
+    counted = with_key_repeats(rows.select("projectid", "planday", "createddate", "updateddate"), "projectid")
     counts = {
         R3_UNIQUE: unique_count(F.col("_key_rows")),
         R4_NOT_NULL: not_null_count(F.col("planday")),
@@ -110,9 +110,12 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.min("createddate").alias("createddate"),
         F.max("updateddate").alias("updateddate"),
     )
-    ordered = report.orderBy(*[F.col(c).asc_nulls_last() for c in REPORT_GROUP])
-    return ordered.select(*REPORT_GROUP[:5], "errorfield", "errordescription", "recordcount", "createddate",
-                          "updateddate")
+    return report.orderBy(*[F.col(c).asc_nulls_last() for c in REPORT_GROUP])
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The history quality report over every project version of the warehouse."""
+    return history_quality_report(Warehouse(spark, root).project_versions)
 
 
 # ---------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import is_blank, normalize_point
 from ..operators.conform import check_contract, conform_schema, passing_rows, round_money, violation_rows
 from ..operators.selection import select_incremental
-from ..sources.store import TableStore, replace
+from ..sources.store import TableStore, append, replace
 from ..sources.tables import Warehouse
 from ..spec import Run
 from .entities import Entity
@@ -91,10 +91,26 @@ class Staged:
 
 
 def quarantined_keys(store: TableStore, entity: Entity, run: Run) -> DataFrame | None:
-    """Keys of the bad table a reprocessing run re-checks; none when reprocessing is off."""
+    """Keys of the bad table a reprocessing run re-checks; none when reprocessing is off.
+
+    The keys are recorded under the run id at the first attempt, and a retry
+    of the run re-checks exactly those keys, although the first attempt may
+    already have changed the bad table.
+    """
     if not run.reprocess:
         return None
-    return store.read(entity.bad_table).select(*entity.keys).distinct()
+    trigger_id = run.trigger_id(entity.staging_table)
+    name = f"{entity.staging_table}_reprocess_keys"
+    if store.has(name):
+        recorded = store.read(name).filter(F.col("trigger_id") == trigger_id)
+        if not recorded.isEmpty():
+            return recorded.select(*entity.keys)
+    keys = store.read(entity.bad_table).select(*entity.keys).distinct().withColumn("trigger_id", F.lit(trigger_id))
+    if store.has(name):
+        append(store, name, keys, note=trigger_id)
+    else:
+        store.write(name, keys, trigger_id)
+    return store.read(name).filter(F.col("trigger_id") == trigger_id).select(*entity.keys)
 
 
 def stage_entity(spark: SparkSession, wh: Warehouse, store: TableStore, entity: Entity, run: Run) -> Staged:
