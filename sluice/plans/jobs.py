@@ -73,6 +73,18 @@ def staging_contract_violations(spark: SparkSession, root: str) -> DataFrame:
     return store.read(f"{PROJECT.staging_table}_violations")
 
 
+def budget_request_contract_violations(spark: SparkSession, root: str) -> DataFrame:
+    """(budgetrequestid, column_name, reason) the budget-request staging contract refuses in the backfill."""
+    _, store = staged(spark, root, BUDGET_REQUEST, MANUAL, "budget_request_contract_violations")
+    return store.read(f"{BUDGET_REQUEST.staging_table}_violations")
+
+
+def staged_geometry_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per geometry column of the scheduled run's formed project rows: points converted, rejected, empty."""
+    _, store = staged(spark, root, PROJECT, SCHEDULED, "staged_geometry_counts")
+    return store.read(f"{PROJECT.staging_table}_geometry")
+
+
 def staged_rule_results(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue rules of the project table run over the scheduled run's staging; 'DM' and 'RE' only."""
     wh, store = staged(spark, root, PROJECT, SCHEDULED, "staged_rule_results")
