@@ -63,7 +63,11 @@ def gate_entity(
     run: Run,
     after_step: StepHook = _noop,
 ) -> Gated:
-    """Judge the stored staging table and write ledger, good, bad and summary."""
+    """Judge the stored staging table and write ledger, good, bad and summary.
+
+    Empty staging gives empty results, so results and the rule dimension are
+    the two emptiness checks that decide whether anything is routed.
+    """
     trigger_id = run.trigger_id(entity.staging_table)
     staging = store.read(entity.staging_table)
     results = replace(store, f"{entity.staging_table}_results", rule_results(spark, wh, staging, entity), trigger_id)
@@ -73,7 +77,7 @@ def gate_entity(
 
     dimension = wh.rule_dimension
     verdicts = None
-    if staging.isEmpty() or results.isEmpty() or dimension.isEmpty():
+    if results.isEmpty() or dimension.isEmpty():
         summary = empty_run_summary(spark, run, entity.staging_table)
     else:
         meta = attach_rule_metadata(results, dimension)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import is_blank, normalize_point
 from ..operators.conform import check_contract, conform_schema, passing_rows, round_money, violation_rows
 from ..operators.selection import select_incremental
-from ..sources.store import TableStore, append, replace
+from ..sources.store import TableStore, append
 from ..sources.tables import Warehouse
 from ..spec import Run
 from .entities import Entity
@@ -124,13 +124,12 @@ def stage_entity(spark: SparkSession, wh: Warehouse, store: TableStore, entity:
     )
     checked = checked_rows(wh, entity, selected).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        note = run.trigger_id(entity.staging_table)
-        staging = replace(store, entity.staging_table, staging_rows(checked, entity), note)
-        violations = replace(
-            store, f"{entity.staging_table}_violations", violation_rows(checked, entity.keys), note
-        )
         raw = {c: RAW_GEOMETRY + c for c in entity.geometry}
-        geometry = replace(store, f"{entity.staging_table}_geometry", geometry_status_counts(checked, raw), note)
+        names = [entity.staging_table, f"{entity.staging_table}_violations", f"{entity.staging_table}_geometry"]
+        outputs = [staging_rows(checked, entity), violation_rows(checked, entity.keys),
+                   geometry_status_counts(checked, raw)]
+        store.write_many(dict(zip(names, outputs)), run.trigger_id(entity.staging_table))
+        staging, violations, geometry = (store.read(n) for n in names)
     finally:
         checked.unpersist()
         selected.unpersist()

@@ -152,8 +152,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def upsert(
     store: TableStore, name: str, new: DataFrame, keys: Sequence[str], note: str = "", check_unique: bool = True
 ) -> DataFrame:
-    """Insert new keys and overwrite matched ones; raises if ``new`` repeats a key."""
-    if check_unique and not repeated_keys(new, keys).isEmpty():
+    """Insert new keys and overwrite matched ones; raises if ``new`` repeats a key.
+
+    An empty input leaves the table as it is.  Both checks are one aggregation.
+    """
+    per_key = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_key.agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("most")).first()
+    if totals["keys"] == 0:
+        return store.read(name)
+    if check_unique and totals["most"] > 1:
         raise ValueError(f"upsert into {name!r} has repeated keys {list(keys)}")
     return store.write(name, upsert_rows(store.read(name), new, keys), note)
 
