@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.windows import changed_within_known
+from ..functions.windows import changed_within, changed_within_known
 from ..spec import Run, Window
 from .versions import duplicated_count, latest_per_key
 
@@ -26,16 +26,23 @@ VERSIONS = "_versions"
 
 
 def changed(rows: DataFrame, window: Window, created: str = "createddate", updated: str = "updateddate") -> Column:
+    """Flag: created or updated in the window; a null time never matches."""
     return changed_within_known(rows[created], rows[updated], window)
 
 
+def changed_filter(window: Window, created: str = "createddate", updated: str = "updateddate") -> Column:
+    """The same test as a row filter.  A filter drops null like false, so the plain
+    comparisons are exact here and Spark pushes them into the Parquet scan."""
+    return changed_within(F.col(created), F.col(updated), window)
+
+
 def changed_in_window(
     rows: DataFrame, keys: Sequence[str], window: Window, created: str = "createddate", updated: str = "updateddate"
 ) -> DataFrame:
     """Keys whose newest version was created or updated inside the window, with those two times."""
     if window.empty:
         return rows.select(*keys, created, updated).limit(0)
-    candidates = rows.filter(changed(rows, window, created, updated)).select(*keys)
+    candidates = rows.filter(changed_filter(window, created, updated)).select(*keys)
     history = rows.join(candidates, list(keys), "left_semi")
     latest = latest_per_key(history, keys, updated=updated, created=created)
     return latest.filter(changed(latest, window, created, updated)).select(*keys, created, updated)
@@ -70,7 +77,7 @@ def select_incremental(
     keys = list(keys)
     requested, schedule = run.requested_window, run.schedule_window
     touched = history.filter(
-        changed(history, requested, created, updated) | changed(history, schedule, created, updated)
+        changed_filter(requested, created, updated) | changed_filter(schedule, created, updated)
     ).select(*keys)
     if quarantined is not None:
         touched = touched.unionByName(quarantined.select(*keys))
