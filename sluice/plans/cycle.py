@@ -28,18 +28,28 @@ def open_store(spark: SparkSession, wh: Warehouse, root: str, entities: tuple[En
     return TableStore(spark, root, seeds)
 
 
-def delete_rows(store: TableStore, name: str, delete: F.Column, note: str) -> tuple[int, int]:
-    """Rewrite a table without the rows whose delete test is true; unchanged when none is."""
+def retention_counts(store: TableStore, name: str, delete: F.Column) -> tuple[int, int, DataFrame]:
+    """Rows before and after deleting those whose test is true, and the remaining rows."""
     current = store.read(name)
     keep = keep_unless(delete)
     totals = current.agg(F.count(F.lit(1)).alias("before"), F.count_if(keep).alias("after")).first()
-    if totals.after != totals.before:
-        store.write(name, current.filter(keep), note)
-    return int(totals.before), int(totals.after)
+    return int(totals.before), int(totals.after), current.filter(keep)
+
+
+def delete_rows(store: TableStore, name: str, delete: F.Column, note: str) -> tuple[int, int]:
+    """Rewrite a table without the rows whose delete test is true; unchanged when none is."""
+    before, after, remaining = retention_counts(store, name, delete)
+    if after != before:
+        store.write(name, remaining, note)
+    return before, after
 
 
 def apply_retention(spark: SparkSession, store: TableStore, entity: Entity, run: Run) -> DataFrame:
-    """The four retention deletions of a run; one row per table with rows before and after."""
+    """The four retention deletions of a run; one row per table with rows before and after.
+
+    Tables that lose rows are rewritten and committed together; a table that
+    loses none is left as it is.
+    """
     note = run.trigger_id(entity.staging_table)
     manual = last_manual_window(spark, store.read(SUMMARIES), entity.staging_table)
     steps = [
@@ -48,7 +58,14 @@ def apply_retention(spark: SparkSession, store: TableStore, entity: Entity, run:
         (entity.bad_table, bad_delete()),
         (LEDGER, ledger_delete()),
     ]
-    report = [(name, *delete_rows(store, name, delete, note)) for name, delete in steps]
+    report, rewrites = [], {}
+    for name, delete in steps:
+        before, after, remaining = retention_counts(store, name, delete)
+        report.append((name, before, after))
+        if after != before:
+            rewrites[name] = remaining
+    if rewrites:
+        store.write_many(rewrites, note)
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
 
 
