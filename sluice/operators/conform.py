@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from ..functions.parse import finite, parse_boolean, parse_double, parse_integer, parse_timestamp
 from ..functions.text import clean_text
 
-DECLARED_TYPES = ("INT", "FLOAT", "STRING", "TIMESTAMP", "BOOLEAN")
 SPARK_TYPES = {
     "INT": T.LongType(),
     "FLOAT": T.DoubleType(),

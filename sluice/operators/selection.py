@@ -92,6 +92,3 @@ def select_incremental(
         "recordstatus", record_status(F.col(IN_REQUESTED), F.col(IS_REPROCESS))
     )
 
-
-def helper_columns() -> list[str]:
-    return [VERSIONS, IN_REQUESTED, IN_SCHEDULE, IS_REPROCESS]

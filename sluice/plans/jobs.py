@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.retention import bad_delete, good_keep, last_manual_window, ledger_delete, staging_keep
 from ..session import workspace
-from ..sources.store import TableStore, keep_unless, upsert
+from ..sources.store import TableStore, upsert
 from ..sources.tables import Warehouse
 from ..spec import Run, add_months
 from .cycle import apply_retention, open_store, run_cycle
