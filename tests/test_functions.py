@@ -99,6 +99,8 @@ def test_wkb_decoding():
     assert decode_hex_wkb(polygon.hex())[2] == "POLYGON ((0 0, 1 1, 1 0, 0 0))"
     with pytest.raises(MalformedGeometry):
         decode_hex_wkb(polygon.hex()[:-4])
+    line = struct.pack("<BII", 1, 2, 2) + struct.pack("<dd", float("nan"), 1e300) + struct.pack("<dd", 0.1, -2.0)
+    assert decode_hex_wkb(line.hex())[2] == "LINESTRING (nan 1" + "0" * 300 + ", 0.1 -2)"
     big_endian_point = "00000000013ff80000000000004004000000000000"
     assert decode_hex_wkb(big_endian_point)[2] == "POINT (1.5 2.5)"
     assert decode_hex_wkb("  ") is None
