@@ -139,6 +139,12 @@ BUDGET_PER_PROJECT_ORDER = newest_first(
 PAYMENT_ORDER = newest_first(["projectbuildingmonthlypaymentid", "createddate", "updateddate"])
 SOURCE_ORDER = newest_first(["gscodedetailid", "createddate", "updateddate"])
 
+LATEST_VERSIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY projectid ORDER BY {LATEST_ORDER}) AS rn FROM project_versions)
+WHERE rn = 1
+"""
+
 VERSION_COUNTS_SQL = """
 SELECT projectid, CAST(count(*) AS BIGINT) AS versions,
        CAST(CASE WHEN count(*) > 1 THEN count(*) ELSE 0 END AS BIGINT) AS duplicatedcount

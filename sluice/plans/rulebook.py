@@ -226,6 +226,24 @@ FROM s GROUP BY businessrulename, uid, errorfield
 ORDER BY businessrule, datasetcode, table_name, businessrulename, uid, errorfield
 """
 
+_CORE = r"(?s)/\*__DQ_CORE_START__\*/(.*?)/\*__DQ_CORE_END__\*/"
+
+RULE_CORES_SQL = rf"""
+WITH s AS (
+  SELECT testcaseid, name, entitylink,
+         list_filter(parametervalues, lambda p: p.name = 'sqlExpression')[1].value AS sql
+  FROM rule_catalog),
+k AS (
+  SELECT *, CASE WHEN sql IS NULL OR sql = '' THEN 'no_sql_expression'
+                 WHEN NOT regexp_matches(sql, '{_CORE}') THEN 'no_markers' END AS skip_reason
+  FROM s)
+SELECT testcaseid, name, entitylink,
+       CASE WHEN skip_reason IS NULL THEN regexp_replace(regexp_extract(sql, '{_CORE}', 1),
+            '^[\t\n\x0B\f\r \x{{85}}\p{{Z}}]+|[\t\n\x0B\f\r \x{{85}}\p{{Z}}]+$', '', 'g') END AS core,
+       skip_reason
+FROM k
+"""
+
 PROJECT_RULE_CATALOG_SQL = """
 SELECT testcaseid, name, page,
        list_filter(parametervalues, lambda p: p.name = 'sqlExpression')[1].value AS sql_expression

@@ -20,6 +20,8 @@ CASES = [
     (geometry.normalized_points, geometry.NORMALIZED_POINTS_SQL),
     (geometry.cleaned_polygon_hex, geometry.CLEANED_POLYGON_HEX_SQL),
     (geometry.geometry_conversion_counts, geometry.GEOMETRY_COUNTS_SQL),
+    (history.latest_project_versions, history.LATEST_VERSIONS_SQL),
+    (rulebook.catalog_rule_cores, rulebook.RULE_CORES_SQL),
     (history.project_version_counts, history.VERSION_COUNTS_SQL),
     (history.projects_changed_previous_month, history.CHANGED_PREVIOUS_MONTH_SQL),
     (history.budget_requests_changed_in_range, history.CHANGED_IN_RANGE_SQL),
