@@ -9,7 +9,7 @@ otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,13 +75,19 @@ class Hop:
     latest: bool = True
 
 
-def join_latest_chain(rows: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def join_latest_chain(rows: DataFrame, hops: Sequence[Hop], keep: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Fold newest-row and lookup joins along a chain; a miss nulls every later hop.
 
     Each hop's table is first reduced to the keys the chain can reach: the
     first hop's to the values on ``rows``, each later hop's to the values of
     the previous hop's table.  The reductions depend only on those small side
     tables, never on the joined rows, so the plan stays linear in the hops.
+    A side table feeds both its join and the next hop's reduction; ``keep``
+    (for example a persist) lets a job compute it once.
     """
     reach = rows.select(F.col(hops[0].via).alias("_reached")) if hops else None
     sides = []
@@ -92,6 +98,7 @@ def join_latest_chain(rows: DataFrame, hops: Sequence[Hop]) -> DataFrame:
         else:
             side = prefixed(restrict_to(hop.rows, hop.key, reach, "_reached"), hop.table,
                             [hop.key] + [c for c in hop.columns if c != hop.key])
+        side = keep(side)
         sides.append((hop, side))
         nxt = hops[len(sides)] if len(sides) < len(hops) else None
         if nxt is not None:

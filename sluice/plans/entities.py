@@ -31,7 +31,8 @@ class Entity:
     money: tuple[str, ...]
     geometry: tuple[str, ...]
     text_limits: dict[str, int] = field(default_factory=dict)
-    enrich: Callable[[DataFrame, Warehouse], DataFrame] | None = None
+    # (selected rows, warehouse, keep) -> enriched rows; ``keep`` may persist reused side tables.
+    enrich: Callable[..., DataFrame] | None = None
 
     @property
     def staging_columns(self) -> list[str]:
@@ -112,7 +113,7 @@ PROJECT_TEXT_LIMITS = {
 }
 
 
-def enrich_project(staged: DataFrame, wh: Warehouse) -> DataFrame:
+def enrich_project(staged: DataFrame, wh: Warehouse, keep: Callable[[DataFrame], DataFrame] = lambda d: d) -> DataFrame:
     """Progress status (lookup), newest budget request, and project -> newest payment ->
     its newest funding source -> code detail."""
     statuses = prefixed(wh.progress_statuses, "progress_statuses", ["progressreportstatusid", "name"])
@@ -129,7 +130,7 @@ def enrich_project(staged: DataFrame, wh: Warehouse) -> DataFrame:
         Hop("gs_code_details", wh.gs_code_details, "payment_sources_gscodedetailid", "gscodedetailid",
             ["gscodedetailid", "amount"], latest=False),
     ]
-    return join_latest_chain(rows, hops)
+    return join_latest_chain(rows, hops, keep)
 
 
 PROJECT = Entity(
@@ -175,7 +176,9 @@ BUDGET_REQUEST_TEXT_LIMITS = {
 }
 
 
-def enrich_budget_request(staged: DataFrame, wh: Warehouse) -> DataFrame:
+def enrich_budget_request(
+    staged: DataFrame, wh: Warehouse, keep: Callable[[DataFrame], DataFrame] = lambda d: d
+) -> DataFrame:
     """Probe the owning project: its id when some project version carries it, else null."""
     return probe_parent(staged, "projectid", wh.project_versions, "projectid", "project_versions_projectid")
 

@@ -29,13 +29,13 @@ def selected_rows(wh: Warehouse, entity: Entity, run: Run, quarantined: DataFram
     return select_incremental(wh.read(entity.source), entity.keys, run, quarantined)
 
 
-def formed_rows(wh: Warehouse, entity: Entity, selected: DataFrame) -> DataFrame:
+def formed_rows(wh: Warehouse, entity: Entity, selected: DataFrame, keep=lambda d: d) -> DataFrame:
     """Selected rows enriched and conformed, before the contract check.
 
     Geometry columns hold the normalised point; the cleaned source text is
     kept in ``_raw_<column>`` for the conversion counts.
     """
-    enriched = entity.enrich(selected, wh) if entity.enrich else selected
+    enriched = entity.enrich(selected, wh, keep) if entity.enrich else selected
     conformed = conform_schema(enriched.select(*entity.staging_columns), entity.type_list)
     geometry = set(entity.geometry)
     cols = [normalize_point(F.col(c)).alias(c) if c in geometry else F.col(c) for c in conformed.columns]
@@ -43,9 +43,9 @@ def formed_rows(wh: Warehouse, entity: Entity, selected: DataFrame) -> DataFrame
     return conformed.select(*cols, *raw)
 
 
-def checked_rows(wh: Warehouse, entity: Entity, selected: DataFrame) -> DataFrame:
+def checked_rows(wh: Warehouse, entity: Entity, selected: DataFrame, keep=lambda d: d) -> DataFrame:
     """Formed rows with the contract violations each one breaks."""
-    return check_contract(formed_rows(wh, entity, selected), entity.keys, entity.money, entity.text_limits)
+    return check_contract(formed_rows(wh, entity, selected, keep), entity.keys, entity.money, entity.text_limits)
 
 
 def staging_rows(checked: DataFrame, entity: Entity) -> DataFrame:
@@ -116,13 +116,18 @@ def quarantined_keys(store: TableStore, entity: Entity, run: Run) -> DataFrame |
 def stage_entity(spark: SparkSession, wh: Warehouse, store: TableStore, entity: Entity, run: Run) -> Staged:
     """Replace the staging table with this run's records and record contract violations.
 
-    The selected rows feed every enrichment join and the checked rows feed
-    three writes, so both are persisted once for the step.
+    The selected rows feed every enrichment join, each side table of a chain
+    feeds two joins, and the checked rows feed three writes, so all of them are
+    persisted once for the step and released at its end.
     """
-    selected = selected_rows(wh, entity, run, quarantined_keys(store, entity, run)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    checked = checked_rows(wh, entity, selected).persist(StorageLevel.MEMORY_AND_DISK)
+    persisted = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        persisted.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+        return persisted[-1]
+
+    selected = keep(selected_rows(wh, entity, run, quarantined_keys(store, entity, run)))
+    checked = keep(checked_rows(wh, entity, selected, keep))
     try:
         raw = {c: RAW_GEOMETRY + c for c in entity.geometry}
         names = [entity.staging_table, f"{entity.staging_table}_violations", f"{entity.staging_table}_geometry"]
@@ -131,6 +136,6 @@ def stage_entity(spark: SparkSession, wh: Warehouse, store: TableStore, entity:
         store.write_many(dict(zip(names, outputs)), run.trigger_id(entity.staging_table))
         staging, violations, geometry = (store.read(n) for n in names)
     finally:
-        checked.unpersist()
-        selected.unpersist()
+        for rows in persisted:
+            rows.unpersist()
     return Staged(staging, violations, geometry)
