@@ -26,7 +26,8 @@ from ..spec import Run, add_months
 from .cycle import apply_retention, open_store, run_cycle
 from .entities import BUDGET_REQUEST, PROJECT, Entity
 from .gate import LEDGER, LEDGER_KEYS, SUMMARIES, gate_entity, rule_results
-from .staging import stage_entity
+from ..operators.conform import violation_rows
+from .staging import RAW_GEOMETRY, checked_rows, geometry_status_counts, selected_rows, stage_entity
 
 AS_OF = datetime(2026, 4, 5, 1, 0)
 SCHEDULED = Run(as_of=AS_OF, reprocess=True)
@@ -67,22 +68,27 @@ def stage_budget_requests(spark: SparkSession, root: str) -> DataFrame:
     return store.read(BUDGET_REQUEST.staging_table)
 
 
+def checked_staging(spark: SparkSession, root: str, entity: Entity, run: Run) -> DataFrame:
+    """The rows a run's staging forms, with their contract violations, computed lazily."""
+    wh = Warehouse(spark, root)
+    quarantined = wh.read(entity.bad_table).select(*entity.keys) if run.reprocess else None
+    return checked_rows(wh, entity, selected_rows(wh, entity, run, quarantined))
+
+
 def staging_contract_violations(spark: SparkSession, root: str) -> DataFrame:
     """(projectid, column_name, reason) for every formed project row the staging contract refuses."""
-    _, store = staged(spark, root, PROJECT, SCHEDULED, "staging_contract_violations")
-    return store.read(f"{PROJECT.staging_table}_violations")
+    return violation_rows(checked_staging(spark, root, PROJECT, SCHEDULED), PROJECT.keys)
 
 
 def budget_request_contract_violations(spark: SparkSession, root: str) -> DataFrame:
     """(budgetrequestid, column_name, reason) the budget-request staging contract refuses in the backfill."""
-    _, store = staged(spark, root, BUDGET_REQUEST, MANUAL, "budget_request_contract_violations")
-    return store.read(f"{BUDGET_REQUEST.staging_table}_violations")
+    return violation_rows(checked_staging(spark, root, BUDGET_REQUEST, MANUAL), BUDGET_REQUEST.keys)
 
 
 def staged_geometry_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per geometry column of the scheduled run's formed project rows: points converted, rejected, empty."""
-    _, store = staged(spark, root, PROJECT, SCHEDULED, "staged_geometry_counts")
-    return store.read(f"{PROJECT.staging_table}_geometry")
+    checked = checked_staging(spark, root, PROJECT, SCHEDULED)
+    return geometry_status_counts(checked, {c: RAW_GEOMETRY + c for c in PROJECT.geometry})
 
 
 def staged_rule_results(spark: SparkSession, root: str) -> DataFrame:
