@@ -27,6 +27,13 @@ from .cycle import apply_retention, open_store, run_cycle
 from .entities import BUDGET_REQUEST, PROJECT, Entity
 from .gate import LEDGER, LEDGER_KEYS, SUMMARIES, gate_entity, rule_results
 from ..operators.conform import violation_rows
+from .staging_reference import (
+    BUDGET_REQUEST_JOINED,
+    BUDGET_REQUEST_JOINS,
+    PROJECT_JOINED,
+    PROJECT_JOINS,
+    staging_sql,
+)
 from .staging import RAW_GEOMETRY, checked_rows, geometry_status_counts, selected_rows, stage_entity
 
 AS_OF = datetime(2026, 4, 5, 1, 0)
@@ -97,6 +104,11 @@ def staged_rule_results(spark: SparkSession, root: str) -> DataFrame:
     return rule_results(spark, wh, store.read(PROJECT.staging_table), PROJECT)
 
 
+# DuckDB SQL stating the two staging results above.
+STAGED_PROJECTS_SQL = staging_sql(PROJECT, SCHEDULED, PROJECT_JOINS, PROJECT_JOINED)
+STAGED_BUDGET_REQUESTS_SQL = staging_sql(BUDGET_REQUEST, MANUAL, BUDGET_REQUEST_JOINS, BUDGET_REQUEST_JOINED)
+
+
 # ---------------------------------------------------------------------------
 # Gate
 

@@ -43,6 +43,8 @@ CASES = [
     (monitoring.last_manual_range, monitoring.LAST_MANUAL_RANGE_SQL),
     (jobs.purge_passed_ledger, monitoring.PURGE_PASSED_LEDGER_SQL),
     (jobs.purge_resolved_bad, monitoring.PURGE_RESOLVED_BAD_SQL),
+    (jobs.stage_projects, jobs.STAGED_PROJECTS_SQL),
+    (jobs.stage_budget_requests, jobs.STAGED_BUDGET_REQUESTS_SQL),
 ]
 
 
