@@ -27,7 +27,7 @@ from .cycle import apply_retention, open_store, run_cycle
 from .entities import BUDGET_REQUEST, PROJECT, Entity
 from .gate import LEDGER, LEDGER_KEYS, SUMMARIES, gate_entity, rule_results
 from ..operators.conform import violation_rows
-from .staging_reference import (
+from .staging_sql import (
     BUDGET_REQUEST_JOINED,
     BUDGET_REQUEST_JOINS,
     PROJECT_JOINED,
