@@ -33,3 +33,16 @@ def test_column_rules_agree_with_catalogue_sql(spark, data_root):
     for rule, catalogue_rule in ((rule_not_null, "R_PRJ_002"), (rule_non_negative, "R_PRJ_003")):
         fused = {r.uid: r.recordcount for r in rule(judged, "projectid", "planday").collect()}
         assert fused == {uid: n for (uid, rid), n in sql.items() if rid == catalogue_rule}
+
+
+def test_gate_on_odd_tables_leaves_each_judged_key_in_one_table(spark, data_root):
+    _, store, gated = jobs.gated(spark, f"{data_root}/odd", PROJECT, jobs.SCHEDULED, "odd_gate")
+    good = {r.projectid for r in store.read(PROJECT.good_table).select("projectid").collect()}
+    bad = {r.projectid for r in store.read(PROJECT.bad_table).select("projectid").collect()}
+    judged = {int(r.uid) for r in gated.verdicts.select("uid").collect()}
+    assert not good & bad
+    assert judged <= good | bad
+    summary = gated.summary.collect()
+    assert len({(r.dataset_id, r.business_rule_id) for r in summary}) == len(summary)
+    counts = {(r.goodcount, r.badcount, r.reprocess_goodcount, r.reprocess_badcount) for r in summary}
+    assert len(counts) == 1 and sum(next(iter(counts))) == len(judged)
