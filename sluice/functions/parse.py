@@ -31,13 +31,33 @@ def _number_text(c: Column) -> Column:
     return F.when(s.rlike(DECIMAL_NUMBER), s)
 
 
+# The parts of a decimal number: sign, integer digits, fraction digits, exponent.
+NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+
+
 def parse_integer(c: Column) -> Column:
-    """Text to bigint: whole values that fit 64 bits ('1.0' -> 1, '1e3' -> 1000), else null."""
+    """Text to bigint: whole values that fit 64 bits ('1.0' -> 1, '1e3' -> 1000), else null.
+
+    Wholeness is decided exactly from the digits: the value is the significant
+    digits times ten to the power k (trailing zeros plus exponent minus
+    fraction length); it is whole when k >= 0.  No rounding is involved, so
+    '1e-400' is a fraction and '0e999999999' is zero.
+    """
     s = _number_text(c)
-    exact = s.try_cast("decimal(38,18)")
-    approx = s.try_cast("double")
-    whole = (exact % 1 == 0) & (exact.cast("double") == approx)
-    return F.when(whole, exact.try_cast("bigint"))
+    sign = F.regexp_extract(s, NUMBER_PARTS, 1)
+    fraction = F.regexp_extract(s, NUMBER_PARTS, 3)
+    exponent_text = F.regexp_extract(s, NUMBER_PARTS, 4)
+    digits = F.ltrim(F.concat(F.regexp_extract(s, NUMBER_PARTS, 2), fraction), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(exponent_text == "", F.lit(0).cast("bigint")).otherwise(exponent_text.try_cast("bigint"))
+    k = F.length(digits).cast("bigint") - F.length(significant) + exponent - F.length(fraction)
+    fits = (k >= 0) & (F.length(significant) + k <= 19)
+    padded = F.concat(sign, significant, F.repeat(F.lit("0"), F.least(F.greatest(k, F.lit(0)), F.lit(19)).cast("int")))
+    return (
+        F.when(s.isNull(), F.lit(None).cast("bigint"))
+        .when(F.length(significant) == 0, F.lit(0).cast("bigint"))
+        .when(exponent.isNotNull() & fits, padded.try_cast("bigint"))
+    )
 
 
 def finite(c: Column) -> Column:

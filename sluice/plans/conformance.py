@@ -70,13 +70,21 @@ FROM (SELECT DISTINCT projectname AS raw FROM project_versions WHERE projectname
 
 _NUMBER = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
+_PARTS = r"'^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$'"
+
 PARSED_PIPE_LENGTHS_SQL = f"""
 WITH v AS (SELECT DISTINCT newpipelength AS raw FROM project_versions WHERE newpipelength IS NOT NULL),
-s AS (SELECT raw, {_strip('raw')} AS t FROM v),
-n AS (SELECT raw, CASE WHEN regexp_full_match(t, {_NUMBER}) THEN TRY_CAST(t AS DOUBLE) END AS d FROM s)
-SELECT raw, CASE WHEN d = floor(d) AND d >= -9223372036854775808 AND d < 9223372036854775808
-                 THEN CAST(d AS BIGINT) END AS value
-FROM n
+s AS (SELECT raw, CASE WHEN regexp_full_match({_strip('raw')}, {_NUMBER}) THEN {_strip('raw')} END AS t FROM v),
+p AS (SELECT raw, t, regexp_extract(t, {_PARTS}, 1) AS sign, regexp_extract(t, {_PARTS}, 3) AS fp,
+        ltrim(regexp_extract(t, {_PARTS}, 2) || regexp_extract(t, {_PARTS}, 3), '0') AS digits,
+        CASE WHEN regexp_extract(t, {_PARTS}, 4) = '' THEN 0
+             ELSE TRY_CAST(regexp_extract(t, {_PARTS}, 4) AS BIGINT) END AS e FROM s),
+q AS (SELECT *, rtrim(digits, '0') AS sig,
+        length(digits) - length(rtrim(digits, '0')) + e - length(fp) AS k FROM p)
+SELECT raw, CASE WHEN t IS NULL THEN NULL WHEN length(sig) = 0 THEN CAST(0 AS BIGINT)
+                 WHEN e IS NOT NULL AND k >= 0 AND length(sig) + k <= 19
+                 THEN TRY_CAST(sign || sig || repeat('0', CAST(least(greatest(k, 0), 19) AS INTEGER)) AS BIGINT) END AS value
+FROM q
 """
 
 PARSED_RETURN_RATES_SQL = f"""

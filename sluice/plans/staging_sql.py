@@ -24,10 +24,21 @@ def strip(c: str) -> str:
     return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
+_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+
+
 def parse_int(c: str) -> str:
-    d = f"(CASE WHEN regexp_full_match({strip(c)}, '{_NUMBER}') THEN TRY_CAST({strip(c)} AS DOUBLE) END)"
-    return (f"(CASE WHEN {d} = floor({d}) AND {d} >= -9223372036854775808 AND {d} < 9223372036854775808 "
-            f"THEN CAST({d} AS BIGINT) END)")
+    t = f"(CASE WHEN regexp_full_match({strip(c)}, '{_NUMBER}') THEN {strip(c)} END)"
+    def part(i: int) -> str:
+        return f"regexp_extract({t}, '{_PARTS}', {i})"
+
+    digits = f"ltrim({part(2)} || {part(3)}, '0')"
+    sig = f"rtrim({digits}, '0')"
+    e = f"(CASE WHEN {part(4)} = '' THEN 0 ELSE TRY_CAST({part(4)} AS BIGINT) END)"
+    k = f"(length({digits}) - length({sig}) + {e} - length({part(3)}))"
+    return (f"(CASE WHEN {t} IS NULL THEN NULL WHEN length({sig}) = 0 THEN CAST(0 AS BIGINT) "
+            f"WHEN {e} IS NOT NULL AND {k} >= 0 AND length({sig}) + {k} <= 19 "
+            f"THEN TRY_CAST({part(1)} || {sig} || repeat('0', CAST(least(greatest({k}, 0), 19) AS INTEGER)) AS BIGINT) END)")
 
 
 def parse_double(c: str) -> str:
