@@ -35,6 +35,40 @@ def _number_text(c: Column) -> Column:
 NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 
 
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once.
+
+    Column expressions are trees, so a value used several times would be
+    copied (and, outside code generation, evaluated) at every use.  A lambda
+    variable is a reference instead.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def _integer_from_parts(p: Column) -> Column:
+    significant = F.rtrim(p["digits"], F.lit("0"))
+    k = F.length(p["digits"]).cast("bigint") - F.length(significant) + p["exponent"] - F.length(p["fraction"])
+    fits = (k >= 0) & (F.length(significant) + k <= 19)
+    padded = F.concat(p["sign"], significant, F.repeat(F.lit("0"), F.least(F.greatest(k, F.lit(0)), F.lit(19)).cast("int")))
+    return (
+        F.when(p["text"].isNull(), F.lit(None).cast("bigint"))
+        .when(F.length(significant) == 0, F.lit(0).cast("bigint"))
+        .when(p["exponent"].isNotNull() & fits, padded.try_cast("bigint"))
+    )
+
+
+def _number_parts(s: Column) -> Column:
+    exponent = F.regexp_extract(s, NUMBER_PARTS, 4)
+    return F.struct(
+        s.alias("text"),
+        F.regexp_extract(s, NUMBER_PARTS, 1).alias("sign"),
+        F.regexp_extract(s, NUMBER_PARTS, 3).alias("fraction"),
+        F.when(exponent == "", F.lit(0).cast("bigint")).otherwise(exponent.try_cast("bigint")).alias("exponent"),
+        F.ltrim(F.concat(F.regexp_extract(s, NUMBER_PARTS, 2), F.regexp_extract(s, NUMBER_PARTS, 3)),
+                F.lit("0")).alias("digits"),
+    )
+
+
 def parse_integer(c: Column) -> Column:
     """Text to bigint: whole values that fit 64 bits ('1.0' -> 1, '1e3' -> 1000), else null.
 
@@ -43,21 +77,7 @@ def parse_integer(c: Column) -> Column:
     fraction length); it is whole when k >= 0.  No rounding is involved, so
     '1e-400' is a fraction and '0e999999999' is zero.
     """
-    s = _number_text(c)
-    sign = F.regexp_extract(s, NUMBER_PARTS, 1)
-    fraction = F.regexp_extract(s, NUMBER_PARTS, 3)
-    exponent_text = F.regexp_extract(s, NUMBER_PARTS, 4)
-    digits = F.ltrim(F.concat(F.regexp_extract(s, NUMBER_PARTS, 2), fraction), F.lit("0"))
-    significant = F.rtrim(digits, F.lit("0"))
-    exponent = F.when(exponent_text == "", F.lit(0).cast("bigint")).otherwise(exponent_text.try_cast("bigint"))
-    k = F.length(digits).cast("bigint") - F.length(significant) + exponent - F.length(fraction)
-    fits = (k >= 0) & (F.length(significant) + k <= 19)
-    padded = F.concat(sign, significant, F.repeat(F.lit("0"), F.least(F.greatest(k, F.lit(0)), F.lit(19)).cast("int")))
-    return (
-        F.when(s.isNull(), F.lit(None).cast("bigint"))
-        .when(F.length(significant) == 0, F.lit(0).cast("bigint"))
-        .when(exponent.isNotNull() & fits, padded.try_cast("bigint"))
-    )
+    return bind(_number_text(c), lambda s: bind(_number_parts(s), _integer_from_parts))
 
 
 def finite(c: Column) -> Column:
