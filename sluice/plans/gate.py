@@ -26,7 +26,7 @@ from ..operators.verdict import (
     record_verdicts,
     run_counts,
 )
-from ..sources.store import TableStore, append, replace, upsert
+from ..sources.store import TableStore, append, key_counts, replace, upsert
 from ..sources.tables import Warehouse
 from ..spec import Run
 from .entities import Entity, judged_schema
@@ -72,12 +72,13 @@ def gate_entity(
     staging = store.read(entity.staging_table)
     results = replace(store, f"{entity.staging_table}_results", rule_results(spark, wh, staging, entity), trigger_id)
 
-    upsert(store, LEDGER, results.select(*LEDGER_KEYS, "recordcount"), LEDGER_KEYS, trigger_id)
+    counts = key_counts(results, LEDGER_KEYS)
+    upsert(store, LEDGER, results.select(*LEDGER_KEYS, "recordcount"), LEDGER_KEYS, trigger_id, counts=counts)
     after_step("ledger")
 
     dimension = wh.rule_dimension
     verdicts = None
-    if results.isEmpty() or dimension.isEmpty():
+    if counts[0] == 0 or dimension.isEmpty():
         summary = empty_run_summary(spark, run, entity.staging_table)
     else:
         meta = attach_rule_metadata(results, dimension)

@@ -149,18 +149,26 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().filter(F.col("count") > 1)
 
 
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """(distinct keys, most rows sharing one key) in one aggregation."""
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_key.agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("most")).first()
+    return int(totals["keys"]), int(totals["most"] or 0)
+
+
 def upsert(
-    store: TableStore, name: str, new: DataFrame, keys: Sequence[str], note: str = "", check_unique: bool = True
+    store: TableStore, name: str, new: DataFrame, keys: Sequence[str], note: str = "", check_unique: bool = True,
+    counts: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Insert new keys and overwrite matched ones; raises if ``new`` repeats a key.
 
-    An empty input leaves the table as it is.  Both checks are one aggregation.
+    An empty input leaves the table as it is.  ``counts`` may pass the result
+    of ``key_counts`` when the caller has it already.
     """
-    per_key = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("most")).first()
-    if totals["keys"] == 0:
+    distinct_keys, most = counts if counts is not None else key_counts(new, keys)
+    if distinct_keys == 0:
         return store.read(name)
-    if check_unique and totals["most"] > 1:
+    if check_unique and most > 1:
         raise ValueError(f"upsert into {name!r} has repeated keys {list(keys)}")
     return store.write(name, upsert_rows(store.read(name), new, keys), note)
 
