@@ -14,6 +14,7 @@ from ..functions.text import clean_text
 from ..operators.conform import conform_schema
 from ..sources.tables import Warehouse
 from .entities import PROJECT_SOURCE_TYPES
+from .staging_sql import conformed_sql
 
 
 def distinct_values(rows: DataFrame, column: str, parse, as_name: str) -> DataFrame:
@@ -110,3 +111,5 @@ SELECT raw, CASE WHEN t IN ('true', '1') THEN TRUE WHEN t IN ('false', '0') THEN
 """
 
 
+
+CONFORMED_PROJECT_VERSIONS_SQL = conformed_sql("project_versions", PROJECT_SOURCE_TYPES)

@@ -182,3 +182,15 @@ c AS (SELECT *, count(*) OVER (PARTITION BY {key}) AS key_rows FROM j)
 SELECT {", ".join(out)} FROM c
 WHERE NOT ({" OR ".join(checks)})
 """
+
+
+def conformed_sql(table: str, type_list) -> str:
+    """SQL returning every row of ``table`` with its declared columns conformed, repeats kept."""
+    declared = dict(type_list)
+    exprs = []
+    for name, kind in _source_columns(table):
+        if name in declared:
+            exprs.append(f"{conform(name, declared[name], kind == 'string')} AS {name}")
+        else:
+            exprs.append(name)
+    return f"SELECT {', '.join(exprs)} FROM {table}"

@@ -17,6 +17,7 @@ CASES = [
     (conformance.parsed_return_rates, conformance.PARSED_RETURN_RATES_SQL),
     (conformance.parsed_approval_times, conformance.PARSED_APPROVAL_TIMES_SQL),
     (conformance.parsed_finish_flags, conformance.PARSED_FINISH_FLAGS_SQL),
+    (conformance.conformed_project_versions, conformance.CONFORMED_PROJECT_VERSIONS_SQL),
     (geometry.normalized_points, geometry.NORMALIZED_POINTS_SQL),
     (geometry.cleaned_polygon_hex, geometry.CLEANED_POLYGON_HEX_SQL),
     (geometry.geometry_conversion_counts, geometry.GEOMETRY_COUNTS_SQL),
