@@ -9,11 +9,13 @@ document's id, is added to each log weight, and the largest ``k`` sums are taken
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from sluice.llm.words import ALNUM, NOT_SPACE, mixed, pieces
 from sluice.session import workspace
@@ -60,18 +62,17 @@ def ngram_counts(texts: DataFrame) -> np.ndarray:
 
 
 def log_weights(texts: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """``id, n_words, log_weight`` from ``id, text``: the sum of ``ratio`` over a text's n-grams, with the allowance."""
+    """``row, n_words, log_weight`` from ``row, text``: the sum of ``ratio`` over a text's n-grams, with the allowance."""
     shared = texts.sparkSession.sparkContext.broadcast(ratio)
-    id_type = texts.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, counts, buckets, rows in _buckets(batch["text"]):
                 weight = np.bincount(rows, shared.value[buckets], minlength=len(counts)) + ALLOWANCE * counts
-                columns = [batch["id"].slice(first, len(weight)), pa.array(counts), pa.array(weight)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "log_weight"])
+                columns = [batch["row"].slice(first, len(weight)), pa.array(counts), pa.array(weight)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "n_words", "log_weight"])
 
-    return texts.mapInArrow(run, f"id {id_type}, n_words long, log_weight double")
+    return texts.mapInArrow(run, StructType([texts.schema["row"], StructField("n_words", LongType()), StructField("log_weight", DoubleType())]))
 
 
 def gumbel(row_id: Column, seed: int) -> Column:
@@ -98,36 +99,62 @@ def kth_largest(values: DataFrame, k: int) -> int | None:
     return prefix
 
 
-def resampled(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 1
-) -> DataFrame:
-    """``<id_col>, n_words, log_weight, kept`` for every row of ``docs``.
+class Choice(NamedTuple):
+    """What a choice of documents needs: n-gram ratios and the last rank taken (null: none)."""
 
-    ``labels`` has ``<id_col>`` and ``quality``; documents of quality 1 are the target.  ``k`` is the number
-    of documents whose log weight is not negative.
+    ratio: np.ndarray
+    last: int | None
+    seed: int
 
-    Words are runs of ASCII letters and digits and of everything outside ASCII, A-Z in lower case.  Null,
-    empty and blank texts have no words and are never kept.  Rows with the same id share their draw.  Ties at the last place
-    are all kept.  Without any target document all that have words are kept.  An empty table gives an
-    empty result.  Other columns are not read.
+    def rated(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        """``row`` (all columns of ``docs``), ``n_words, log_weight, rank, kept``."""
+        rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).cast("string").alias("text"))
+        drawn = F.col("log_weight") + gumbel(F.col("row")[id_col], self.seed)
+        # Ranks are whole numbers and not negative, in the order of the sums.
+        rank = ((F.greatest(F.lit(-1e9), F.least(F.lit(1e9), drawn)) + 1e9) * 1e9).cast("long")
+        rated = log_weights(rows, self.ratio).withColumn("rank", F.when(F.col("n_words") > 0, rank))
+        kept = F.lit(False) if self.last is None else F.coalesce(F.col("rank") >= self.last, F.lit(False))
+        return rated.withColumn("kept", kept)
+
+
+def choose(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, seed: int = 1) -> tuple[Choice, DataFrame]:
+    """The choice among ``docs``, and its stored ``id, n_words, log_weight, rank``.
+
+    ``labels`` has ``<id_col>`` and ``quality``; documents of quality 1 are the target.  As many documents are
+    taken as have a log weight that is not negative.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     good = labels.where("quality = 1").select(F.col(id_col).alias("id")).where("id is not null").distinct()
     target_ids = good.orderBy(F.xxhash64("id"), "id").limit(TARGET_DOCUMENTS)
     target = ngram_counts(texts.join(F.broadcast(target_ids), "id", "left_semi"))
     everything = ngram_counts(texts)
     share = (everything + 1) / (everything.sum() + BUCKETS)
-    ratio = np.log((target + SMOOTHING * share) / (target.sum() + SMOOTHING) / share)
-    folder = workspace(spark, "resampling")
-    # Doubles of one sign sort like their bits; sums are shifted to be positive and kept as whole numbers.
-    rank = ((F.greatest(F.lit(-1e9), F.least(F.lit(1e9), F.col("log_weight") + gumbel(F.col("id"), seed))) + 1e9) * 1e9).cast("long")
-    log_weights(texts, ratio).withColumn("rank", F.when(F.col("n_words") > 0, rank)).write.parquet(folder)
-    weighted = spark.read.parquet(folder)
+    choice = Choice(np.log((target + SMOOTHING * share) / (target.sum() + SMOOTHING) / share), None, seed)
+    folder = workspace(docs.sparkSession, "resampling")
+    choice.rated(texts, "id", "text").select("row.id", "n_words", "log_weight", "rank").write.parquet(folder)
+    weighted = docs.sparkSession.read.parquet(folder)
     likelier = weighted.where("n_words > 0 and log_weight >= 0").count()
     last = kth_largest(weighted.where("rank is not null").select("rank"), likelier) if likelier else None
-    kept = F.col("rank") >= last if last is not None else F.lit(False)
-    return weighted.select(F.col("id").alias(id_col), "n_words", "log_weight", F.coalesce(kept, F.lit(False)).alias("kept"))
+    return choice._replace(last=last), weighted
+
+
+def resampled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``<id_col>, n_words, log_weight, kept`` for every row of ``docs``; see ``choose`` for ``labels``.
+
+    Words are runs of ASCII letters and digits and of everything outside ASCII, A-Z in lower case.  Null,
+    empty and blank texts have no words and are never kept.  Rows with the same id share their draw.  Ties
+    at the last place are all kept.  Without any target document all that have words are kept.  An empty
+    table gives an empty result.  Other columns are not read.
+    """
+    choice, weighted = choose(docs, labels, id_col, text_col)
+    kept = F.lit(False) if choice.last is None else F.coalesce(F.col("rank") >= choice.last, F.lit(False))
+    return weighted.select(F.col("id").alias(id_col), "n_words", "log_weight", kept.alias("kept"))
+
+
+def resampled_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``resampled`` keeps, with their columns unchanged."""
+    choice, _ = choose(docs, labels, id_col, text_col)
+    return choice.rated(docs, id_col, text_col).where("kept").select("row.*")
 
 
 def document_resampling(spark: SparkSession, folder: str) -> DataFrame:

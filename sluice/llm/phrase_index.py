@@ -13,6 +13,7 @@ are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +30,17 @@ GAP = 16
 #: Items read to the Spark driver and searched for in one pass over the index.
 ITEMS_PER_PASS = 100_000
 
-INDEX_SCHEMA = "row array<long>, n_words array<long>, first array<long>, terms binary, starts binary, places binary"
-MATCH_SCHEMA = "row long, item int, start long, end long, exact boolean"
+INDEX_NAMES = ["stretch", "ids", "n_words", "first", "terms", "starts", "places"]
+MATCH_SCHEMA = "stretch long, doc int, item int, start long, end long, exact boolean"
 
 
 def build_index(texts: DataFrame, folder: str) -> DataFrame:
-    """The index of ``row, text``, written to ``folder``: one row per stretch of about a megabyte."""
+    """The index of ``id, text``, written to ``folder``: one row per stretch of about a megabyte.
+
+    ``stretch`` is a random number; a text is known by it and by its place in ``ids``.
+    """
+    id_type = texts.schema["id"].dataType
+    schema = f"stretch long, ids array<{id_type.simpleString()}>, n_words array<long>, first array<long>, terms binary, starts binary, places binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,17 +51,14 @@ def build_index(texts: DataFrame, folder: str) -> DataFrame:
                 order = np.argsort(hashes, kind="stable")
                 terms, starts = np.unique(hashes[order], return_index=True)
                 places = (np.arange(len(hashes)) + np.repeat(first - piece.first[:-1], counts))[order]
-                rows = batch["row"].slice(piece.first_row, len(counts)).to_pylist()
+                ids = batch["id"].slice(piece.first_row, len(counts))
                 stored = (terms.tobytes(), starts.astype(np.uint32).tobytes(), places.astype(np.uint32).tobytes())
-                columns = [[rows], [counts], [first], *([x] for x in stored)]
-                types = [pa.list_(pa.int64())] * 3 + [pa.binary()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], INDEX_NAMES)
-
-    texts.mapInArrow(run, INDEX_SCHEMA).write.option("compression", "zstd").parquet(folder)
-    return texts.sparkSession.read.schema(INDEX_SCHEMA).parquet(folder)
-
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (ids, pa.array(counts), pa.array(first))]
+                columns = [pa.array([secrets.randbits(62)]), *lists, *(pa.array([x], pa.binary()) for x in stored)]
+                yield pa.RecordBatch.from_arrays(columns, INDEX_NAMES)
 
-INDEX_NAMES = ["row", "n_words", "first", "terms", "starts", "places"]
+    texts.mapInArrow(run, schema).write.option("compression", "zstd").parquet(folder)
+    return texts.sparkSession.read.schema(schema).parquet(folder)
 
 
 def _item_windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,9 +129,9 @@ def _spans(found: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def find_phrases(index: DataFrame, items: list[str | None], slop: int = 0) -> DataFrame:
-    """``row, item, start, end, exact``: where windows of ``items`` occur, in words from 0, end exclusive.
+    """``stretch, doc, item, start, end, exact``: where windows of ``items`` occur, in words from 0, end exclusive.
 
-    ``item`` is a place in the list.  Matches of one item that touch are one span.  With ``slop``
+    ``doc`` is a place in the stretch's ``ids``, ``item`` one in the list.  Matches of one item that touch are one span.  With ``slop``
     (below ``GAP`` - ``WINDOW``), matches whose words are displaced follow with ``exact`` false.
     """
     windows = index.sparkSession.sparkContext.broadcast(_item_windows(items))
@@ -136,11 +139,11 @@ def find_phrases(index: DataFrame, items: list[str | None], slop: int = 0) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for stretch in batch.to_pylist():
-                doc, *rest = _spans(_search(stretch, *windows.value, slop))
-                columns = [np.array(stretch["row"], np.int64)[doc], rest[0].astype(np.int32), *rest[1:3], rest[3].astype(bool)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "item", "start", "end", "exact"])
+                doc, item, start, end, exact = _spans(_search(stretch, *windows.value, slop))
+                columns = [np.full(len(doc), stretch["stretch"]), doc.astype(np.int32), item.astype(np.int32), start, end, exact.astype(bool)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["stretch", "doc", "item", "start", "end", "exact"])
 
-    return index.mapInArrow(run, MATCH_SCHEMA)
+    return index.drop("ids").mapInArrow(run, MATCH_SCHEMA)
 
 
 def benchmark_overlap(
@@ -158,9 +161,7 @@ def benchmark_overlap(
     """
     spark = docs.sparkSession
     folder = workspace(spark, "phrase-index")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows.select("row", "id").write.parquet(f"{folder}/ids")
-    index = build_index(rows.select("row", "text"), f"{folder}/index")
+    index = build_index(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), f"{folder}/index")
 
     passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
@@ -180,7 +181,8 @@ def benchmark_overlap(
 
     exact = F.col("exact")
     spans = F.array_sort(F.collect_set(F.when(exact, F.struct("start", "end"))))
-    per_row = matches.groupBy("row").agg(
+    key = ["stretch", "doc"]
+    per_row = matches.groupBy(*key).agg(
         spans.alias("spans"),
         F.array_sort(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
         F.collect_set("item_id").alias("near"),
@@ -193,14 +195,12 @@ def benchmark_overlap(
         ),
         lambda a: a.n,
     )
-    per_row = per_row.select("row", covered.alias("n_hit"), "items", (F.size("near") - F.size("items")).cast("long").alias("n_near"))
-    words = index.select(F.explode(F.arrays_zip("row", "n_words")).alias("x")).select("x.row", "x.n_words")
-    ids = spark.read.parquet(f"{folder}/ids")
+    per_row = per_row.select(*key, covered.alias("n_hit"), "items", (F.size("near") - F.size("items")).cast("long").alias("n_near"))
+    rows = index.select("stretch", F.posexplode(F.arrays_zip("ids", "n_words")).alias("doc", "x")).select(*key, F.col("x.ids").alias("id"), "x.n_words")
     listed = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return (
-        ids.join(words, "row")
-        .join(per_row, "row", "left")
+        rows.join(per_row, key, "left")
         .select(
             F.col("id").alias(id_col),
             "n_words",
@@ -213,6 +213,18 @@ def benchmark_overlap(
     )
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that repeat no benchmark window, with their columns unchanged.
+
+    Rows are told apart by id and text.  The keys of rows to drop are stored first, so that Spark knows how many they are.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key.alias("key"), F.col(text_col).alias("text"))
+    folder = workspace(docs.sparkSession, "contaminated")
+    benchmark_overlap(keyed, benchmark, "key", "text", slop=0).where("contaminated").select("key").distinct().write.parquet(folder)
+    return keyed.join(docs.sparkSession.read.parquet(folder), "key", "left_anti").select("row.*")
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark passages of ten words or more."""
     return benchmark_overlap(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
