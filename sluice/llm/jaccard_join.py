@@ -5,8 +5,8 @@ union of its members' shingles, the union bounds how much a query can share with
 only groups whose bound reaches the threshold are opened and compared with their members.
 
 1. Documents with the same set of shingles become one node, so exact copies cost nothing later.
-2. ``BANDS`` keys of ``ROWS`` min-hashes are drawn from each set.  A node's group is the key it has
-   that most nodes share; a node is a query to every other group with which it shares two keys.
+2. ``BANDS`` keys of ``ROWS`` min-hashes are drawn from each set.  A node's group is the key
+   that most nodes share among those its neighbours favour; a node is a query to every other group with which it shares two keys.
    Two documents at the threshold share fewer than two keys with a probability of 1e-9.
 3. Each group is one stretch of a sorted partition: its members, then its queries, which stream
    by.  Bound and comparison use exact set sizes and intersections.  A group too large for a task's
@@ -237,7 +237,10 @@ def near_duplicate_classes(
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     near = saved(keys.join(shared, "key"), f"{folder}/keys")
 
-    member = near.groupBy("node").agg(F.max_by("key", F.struct("n", "key")).alias("own"), F.first("size").alias("size"))
+    favourite = near.groupBy("node").agg(F.max(F.struct("n", "key")).alias("top"))
+    # Copies of one text favour a few keys.  Each takes over the most shared one that a neighbour favours.
+    favoured = near.join(favourite, "node").groupBy("key").agg(F.max("top").alias("top"))
+    member = near.join(favoured, "key").groupBy("node").agg(F.max("top")["key"].alias("own"), F.first("size").alias("size"))
     groups = member.groupBy("own").agg(F.ceil(F.sum("size") / PAGE_SHINGLES).cast("int").alias("pages"))
     member = saved(
         member.join(groups, "own").withColumn("page", F.pmod(F.hash("node"), "pages")).select("node", "own", "page", "pages"),
