@@ -62,7 +62,7 @@ def conform_value(c: Column, source: T.DataType, declared: str) -> Column:
         if text:
             return parse_double(c)
         if isinstance(source, _INTEGRAL + _FRACTIONAL):
-            return finite(c.cast("double"))
+            return F.when(~F.isnan(c.cast("double")), c.cast("double"))
         return parse_double(c.cast("string"))
     if declared == "TIMESTAMP":
         if text:

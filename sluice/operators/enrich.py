@@ -43,11 +43,10 @@ def latest_related(
     Returns ``<table>_<fk>`` plus the prefixed ``columns``; with ``restrict``,
     only foreign keys present there are considered.
     """
-    if restrict is not None:
-        related = restrict_to(related, fk, restrict, restrict_column or fk)
+    among = None if restrict is None else restrict.select(F.col(restrict_column or fk).alias(fk))
     picked = related.filter(F.col(fk).isNotNull()).select(fk, *[c for c in columns if c != fk], "createddate",
                                                           "updateddate")
-    newest = latest_per_key(picked, [fk])
+    newest = latest_per_key(picked, [fk], among=among)
     return prefixed(newest, table, [fk] + [c for c in columns if c != fk])
 
 
@@ -110,8 +109,8 @@ def join_latest_chain(rows: DataFrame, hops: Sequence[Hop], keep: Callable[[Data
 
 def probe_parent(children: DataFrame, fk: str, parents: DataFrame, parent_key: str, alias: str) -> DataFrame:
     """Add ``alias``: the foreign key when some parent row carries it, else null."""
-    keys = restrict_to(parents.select(parent_key), parent_key, children, fk).distinct()
     # distinct: a parent stored in many versions must not repeat the child row
+    keys = restrict_to(parents.select(parent_key).distinct(), parent_key, children, fk)
     found = keys.select(F.col(parent_key).alias(alias))
     return children.join(found, children[fk] == found[alias], "left")
 

@@ -1,10 +1,9 @@
 """Selecting the records a run stages: changed in a window, or quarantined.
 
 The window is tested on the newest version only (an older version that changed
-in the window does not count) and versions are counted over all history.  To
-avoid shuffling the whole history, the history is first reduced to the keys
-that can qualify: those with any version changed in a window, plus the
-quarantined keys.  The newest version of a qualifying key changed in the
+in the window does not count) and versions are counted over all history.  Only
+keys that can qualify have their full row fetched: those with any version
+changed in a window, plus the quarantined keys.  The newest version of a qualifying key changed in the
 window, so the reduction is exact.
 """
 
@@ -43,8 +42,7 @@ def changed_in_window(
     if window.empty:
         return rows.select(*keys, created, updated).limit(0)
     candidates = rows.filter(changed_filter(window, created, updated)).select(*keys)
-    history = rows.join(candidates, list(keys), "left_semi")
-    latest = latest_per_key(history, keys, updated=updated, created=created)
+    latest = latest_per_key(rows.select(*keys, created, updated), keys, updated=updated, created=created, among=candidates)
     return latest.filter(changed(latest, window, created, updated)).select(*keys, created, updated)
 
 
@@ -81,8 +79,7 @@ def select_incremental(
     ).select(*keys)
     if quarantined is not None:
         touched = touched.unionByName(quarantined.select(*keys))
-    narrowed = history.join(touched, keys, "left_semi")
-    latest = latest_per_key(narrowed, keys, updated=updated, created=created, count_as=VERSIONS)
+    latest = latest_per_key(history, keys, updated=updated, created=created, count_as=VERSIONS, among=touched)
     latest = mark_reprocess(latest, quarantined, keys)
     flagged = latest.withColumn(IN_REQUESTED, changed(latest, requested, created, updated)).withColumn(
         IN_SCHEDULE, changed(latest, schedule, created, updated)

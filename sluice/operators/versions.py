@@ -4,12 +4,12 @@ A source keeps every saved version of a record.  The newest is the one with
 the latest update time, or creation time when the update time is null;
 versions lacking both are the oldest.
 
-Both are computed with one ``groupBy`` instead of a window: ``max`` over a
-struct led by the recency keeps one candidate per key, and Spark combines it
-map-side before the shuffle.  A key that holds a third of all rows is
-therefore reduced to one row per input partition before it is shuffled, where
-a window would sort all of its rows in one task.  Ties on recency are broken
-by the remaining columns, so the choice never depends on partitioning.
+The newest time and the count come first, from the key and the two times
+alone: a hash aggregate that Spark combines before the shuffle, so a key that
+holds a third of all rows arrives as one row per input partition.  The full row
+is then fetched by key and time, which spreads such a key over its many times.
+Only rows tied on the newest time meet in the last step, where the remaining
+columns decide, so the choice never depends on partitioning.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from ..functions.windows import recency
 
 RECENCY = "_recency"
 LATEST = "_latest"
+COUNT = "_count"
+#: Stands for the time of versions that lack both times: older than any other.
+NEVER = "0001-01-01 00:00:00"
 
 
 def latest_per_key(
@@ -32,22 +35,28 @@ def latest_per_key(
     updated: str = "updateddate",
     created: str = "createddate",
     count_as: str | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """One row per key: the newest version, columns unchanged and in source order.
 
     With ``count_as``, a column of that name counts every row of the key,
-    exact repeats included.
+    exact repeats included.  With ``among``, only the keys present there are kept.
     """
     keys = list(keys)
     others = [c for c in rows.columns if c not in keys]
-    newest = F.max(F.struct(recency(F.col(updated), F.col(created)).alias(RECENCY), *others)).alias(LATEST)
-    aggs = [newest]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = rows.groupBy(*keys).agg(*aggs)
+    time = F.coalesce(recency(F.col(updated), F.col(created)), F.lit(NEVER).cast("timestamp_ntz"))
+    newest = rows.groupBy(*keys).agg(F.max(time).alias(RECENCY), F.count(F.lit(1)).alias(COUNT))
+    if among is not None:
+        newest = newest.join(among.select(*keys), keys, "left_semi")
+    newest = newest.select(*(F.col(k).alias(f"_of_{k}") for k in keys), F.col(RECENCY).alias("_newest"), COUNT)
+    same = F.col(RECENCY) == F.col("_newest")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    found = rows.withColumn(RECENCY, time).join(newest, same)
+    out = found.groupBy(*keys).agg(F.max(F.struct(*others)).alias(LATEST), F.max(COUNT).alias(COUNT))
     cols = [F.col(c) if c in keys else F.col(f"{LATEST}.{c}").alias(c) for c in rows.columns]
     if count_as:
-        cols.append(F.col(count_as))
+        cols.append(F.col(COUNT).alias(count_as))
     return out.select(*cols)
 
 

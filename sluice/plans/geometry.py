@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geo import clean_hex, decode_geometry_strict, hex_wkb_to_wkt, normalize_point
+from ..functions.geo import clean_hex, decode_geometry, hex_wkb_to_wkt, normalize_point
 from ..sources.tables import Warehouse
 from .entities import PROJECT
 from .staging import geometry_status_counts
@@ -35,15 +35,14 @@ def polygon_wkt(spark: SparkSession, root: str) -> DataFrame:
     return values.select("raw", hex_wkb_to_wkt(F.col("raw")).alias("wkt"))
 
 
-def decoded_staged_points(spark: SparkSession, root: str) -> DataFrame:
-    """Strictly decode every point staging would store (type, SRID, WKT).
+def decoded_geometries(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct stored geometry text with its type, SRID and WKT, malformed ones marked.
 
-    Normalised points must always be valid EWKB, so this job fails loudly if
-    the normalisation ever produces a malformed value.
+    ``decode_geometry_strict`` gives the same shapes and stops at the first malformed value instead.
     """
-    values = normalized_points(spark, root).select(F.col("point").alias("hex")).filter(F.col("hex").isNotNull())
-    decoded = values.distinct().select("hex", decode_geometry_strict(F.col("hex")).alias("g"))
-    return decoded.select("hex", "g.geometry_type", "g.srid", "g.wkt")
+    values = geometry_values(Warehouse(spark, root).project_versions, ["location", "startlocation", "endlocation", "polygon"])
+    decoded = values.select("raw", decode_geometry(F.col("raw")).alias("g"))
+    return decoded.select("raw", "g.geometry_type", "g.srid", "g.wkt", F.col("g.error").isNotNull().alias("malformed"))
 
 
 def geometry_conversion_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -77,39 +77,35 @@ def history_quality_report(rows: DataFrame) -> DataFrame:
     """Per rule, record and field over project versions: the usual description, summed
     count and time span, sorted by the six group columns.
 
-    The three rules are evaluated in one scan and stacked with ``inline``; the
-    hot keys of the history are combined map-side by the aggregation.
+    One aggregate over the history counts rows, missing and negative days per
+    project, combined before the shuffle; each project then gives a row per rule.
     """
-    counted = with_key_repeats(rows.select("projectid", "planday", "createddate", "updateddate"), "projectid")
-    counts = {
-        R3_UNIQUE: unique_count(F.col("_key_rows")),
-        R4_NOT_NULL: not_null_count(F.col("planday")),
-        R5_NON_NEGATIVE: non_negative_count(F.col("planday")),
-    }
+    counted = rows.groupBy(F.col("projectid").alias("uid")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(not_null_count(F.col("planday"))).alias(R4_NOT_NULL),
+        F.sum(non_negative_count(F.col("planday"))).alias(R5_NON_NEGATIVE),
+        F.min("createddate").alias("createddate"),
+        F.max("updateddate").alias("updateddate"),
+    )
+    counts = {R3_UNIQUE: unique_count(F.col("n")) * F.col("n"), R4_NOT_NULL: F.col(R4_NOT_NULL), R5_NON_NEGATIVE: F.col(R5_NON_NEGATIVE)}
     entries = [
         F.struct(
             F.lit(name).alias("businessrulename"),
             F.lit(field).alias("errorfield"),
             F.lit(text).alias("errordescription"),
-            counts[rule].alias("recordcount"),
+            counts[rule].cast("bigint").alias("recordcount"),
         )
         for rule, name, field, text in REPORT_RULES
     ]
-    stacked = counted.select(
+    report = counted.select(
         F.lit("C1").alias("businessrule"),
         F.lit("D_PRJ_HIST").alias("datasetcode"),
         F.lit("project_versions").alias("table_name"),
-        F.col("projectid").alias("uid"),
+        "uid",
         "createddate",
         "updateddate",
         F.inline(F.array(*entries)),
-    )
-    report = stacked.groupBy(*REPORT_GROUP).agg(
-        F.mode("errordescription", deterministic=True).alias("errordescription"),
-        F.sum("recordcount").cast("bigint").alias("recordcount"),
-        F.min("createddate").alias("createddate"),
-        F.max("updateddate").alias("updateddate"),
-    )
+    ).select(*REPORT_GROUP, "errordescription", "recordcount", "createddate", "updateddate")
     return report.orderBy(*[F.col(c).asc_nulls_last() for c in REPORT_GROUP])
 
 

@@ -71,7 +71,7 @@ def conform(c: str, declared: str, text: bool) -> str:
     if declared == "INT":
         return parse_int(c) if text else f"CAST({c} AS BIGINT)"
     if declared == "FLOAT":
-        return parse_double(c) if text else f"(CASE WHEN isfinite({c}) THEN {c} END)"
+        return parse_double(c) if text else f"(CASE WHEN NOT isnan({c}) THEN {c} END)"
     if declared == "TIMESTAMP":
         return parse_timestamp(c) if text else c
     return parse_boolean(c) if text else c

@@ -56,7 +56,9 @@ class TableStore:
                 .agg(F.max_by(F.struct("version", "path"), "version").alias("last"))
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         return {r.table_name: (r.last.version, r.last.path) for r in rows}
 
@@ -99,17 +101,6 @@ class TableStore:
             self._current[name] = (version, path)
             self._schemas[name] = schema
 
-    def append_in_place(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the current version's folder of a table the store has written.
-
-        Parquet appends add files under a job commit, so a failed append adds
-        nothing; callers skip rows already present to make retries harmless.
-        """
-        rows.write.mode("append").parquet(self._current[name][1])
-
-    def owns(self, name: str) -> bool:
-        return name in self._current
-
     def _commit(self, versions: Mapping[str, tuple[int, str]], note: str) -> None:
         entries = [
             F.struct(
@@ -145,10 +136,6 @@ def upsert_rows(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     return kept.unionByName(new, allowMissingColumns=True)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).count().filter(F.col("count") > 1)
-
-
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     """(distinct keys, most rows sharing one key) in one aggregation."""
     per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
@@ -178,16 +165,13 @@ def append(
 ) -> DataFrame:
     """Add rows; with ``id_column``, rows whose id is already stored are skipped.
 
-    The first append copies a seeded table into the store; later appends add
-    files to the store's own folder without rewriting earlier rows.
+    The table is written as a new version, which becomes current only when it is
+    whole: a stopped append leaves nothing behind that a retry would take for done.
     """
     current = store.read(name)
     if id_column is not None:
         rows = rows.join(current.select(id_column).distinct(), id_column, "left_anti")
     rows = rows.select(*[F.col(c).cast(current.schema[c].dataType) for c in current.columns])
-    if store.owns(name):
-        store.append_in_place(name, rows)
-        return store.read(name)
     return store.write(name, current.unionByName(rows), note)
 
 

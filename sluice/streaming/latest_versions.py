@@ -19,6 +19,7 @@ from ..functions.windows import recency
 from ..session import workspace
 from ..sources.schemas import PROJECT_VERSIONS
 from ..sources.store import TableStore, upsert_rows
+from ..sources.tables import stream_table
 
 LATEST = "_latest"
 
@@ -57,10 +58,10 @@ def run_latest_versions(
     aggregated = latest_versions_aggregate(source, keys, count_as)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = flatten(batch, keys, columns, count_as)
-        if store.has(table):
-            changed = upsert_rows(store.read(table), changed, keys)
-        store.write(table, changed, note=f"batch {batch_id}")
+        changed = flatten(batch, keys, columns, count_as).persist()  # an upsert reads it twice
+        rows = upsert_rows(store.read(table), changed, keys) if store.has(table) else changed
+        store.write(table, rows, note=f"batch {batch_id}")
+        changed.unpersist()
 
     query = (
         aggregated.writeStream.outputMode("update")
@@ -73,21 +74,11 @@ def run_latest_versions(
     return store.read(table)
 
 
-def project_versions_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """``project_versions`` Parquet files under ``folder`` read as a stream of batches."""
-    return (
-        spark.readStream.schema(PROJECT_VERSIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "project_versions*.parquet")
-        .parquet(folder)
-    )
-
-
 def stream_latest_project_versions(spark: SparkSession, root: str) -> DataFrame:
     """The newest version and version count of every project, with project_versions read as a stream."""
     folder = workspace(spark, "stream_latest_versions")
     store = TableStore(spark, folder)
     return run_latest_versions(
-        spark, project_versions_stream(spark, root), ["projectid"], store, "latest_project_versions",
+        spark, stream_table(spark, f"{root}/project_versions.parquet", PROJECT_VERSIONS), ["projectid"], store, "latest_project_versions",
         f"{folder}/_stream_checkpoint",
     )

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.functions.geo import MalformedGeometry, decode_hex_wkb
 from sluice.functions.geo import (
     MalformedGeometry,
     clean_hex,
@@ -117,3 +118,13 @@ def test_wkt_udf_and_strict_decode(spark):
     bad = spark.createDataFrame([("zz",)], "hex string").select(decode_geometry_strict(F.col("hex")))
     with pytest.raises(Exception, match="malformed geometry"):
         bad.collect()
+
+
+def test_malformed_geometries_have_no_wkt():
+    point = "0101000000" + "00" * 16
+    inner_blank, type_4001, type_65537 = point[:20] + " " + point[20:], "01a10f0000" + "00" * 16, "0101000100" + "00" * 16
+    nested = "010700000001000000" * 1500 + point
+    assert decode_hex_wkb(point)[2] == "POINT (0 0)"
+    for value in (inner_blank, type_4001, type_65537, nested):
+        with pytest.raises(MalformedGeometry):
+            decode_hex_wkb(value)

@@ -1,36 +1,34 @@
-"""The history quality report over six made-up project versions: 12 rows, one per record and rule."""
+"""The history quality report over versions made up for the test, worked out by hand."""
 
 from datetime import datetime
 
 from sluice.plans.rulebook import history_quality_report
 
+MONDAY, TUESDAY, FRIDAY = datetime(2025, 3, 3, 8), datetime(2025, 3, 4, 9, 30), datetime(2025, 3, 7, 17)
+ROWS = [
+    (70, 12, TUESDAY, None),
+    (70, -5, MONDAY, FRIDAY),
+    (82, None, FRIDAY, None),
+    (91, 0, None, TUESDAY),
+    (91, None, None, None),
+    (91, -1, MONDAY, MONDAY),
+]
+DUPLICATED, MISSING, NEGATIVE = "ProjectId is duplicated", "PlanDay is missing", "PlanDay is negative"
 
-def ts(s):
-    return datetime.strptime(s, "%Y-%m-%d %H:%M:%S.%f")
 
-
-def test_quality_report_golden_rows(spark):
-    t1, t2, t3, t4, t5 = (ts("2026-01-02 21:57:37.524821"), ts("2026-01-02 21:57:37.534858"),
-                          ts("2026-01-02 21:57:37.542939"), ts("2026-01-02 21:57:37.549000"),
-                          ts("2026-01-02 22:11:00.770976"))
-    versions = spark.createDataFrame(
-        [(1, None, t1, t1), (1, 240, t2, t2), (3, None, t3, t3), (4, 240, t4, t4), (1, 240, t5, t5), (5, -2, None, None)],
-        "projectid long, planday int, createddate timestamp_ntz, updateddate timestamp_ntz",
-    )
-    out = history_quality_report(versions).collect()
-    assert len(out) == 12
-    counts = {(r.uid, r.errordescription): r.recordcount for r in out}
-    expected = {
-        1: (3, 1, 0), 3: (0, 1, 0), 4: (0, 0, 0), 5: (0, 0, 1),
-    }
-    for uid, (dup, missing, negative) in expected.items():
-        assert counts[(uid, "ProjectId is duplicated")] == dup
-        assert counts[(uid, "PlanDay is missing")] == missing
-        assert counts[(uid, "PlanDay is negative")] == negative
-    spans = {r.uid: (r.createddate, r.updateddate) for r in out}
-    assert spans == {1: (t1, t5), 3: (t3, t3), 4: (t4, t4), 5: (None, None)}
-    keys = [(r.businessrulename, r.uid) for r in out]
-    assert keys == sorted(keys)
-    good = {uid for uid in expected if all(counts[(uid, d)] == 0 for d in
-                                           ("ProjectId is duplicated", "PlanDay is missing", "PlanDay is negative"))}
-    assert good == {4}
+def test_report_counts_each_rule_per_project(spark):
+    versions = spark.createDataFrame(ROWS, "projectid long, planday int, createddate timestamp_ntz, updateddate timestamp_ntz")
+    report = history_quality_report(versions)
+    assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
+    found = [(r.uid, r.errordescription, r.recordcount, r.createddate, r.updateddate) for r in report.collect()]
+    assert found == [
+        (70, DUPLICATED, 2, MONDAY, FRIDAY),
+        (82, DUPLICATED, 0, FRIDAY, None),
+        (91, DUPLICATED, 3, MONDAY, TUESDAY),
+        (70, NEGATIVE, 1, MONDAY, FRIDAY),
+        (82, NEGATIVE, 0, FRIDAY, None),
+        (91, NEGATIVE, 1, MONDAY, TUESDAY),
+        (70, MISSING, 0, MONDAY, FRIDAY),
+        (82, MISSING, 1, FRIDAY, None),
+        (91, MISSING, 1, MONDAY, TUESDAY),
+    ]

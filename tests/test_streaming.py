@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from sluice.operators.versions import latest_per_key
 from sluice.sources.store import TableStore
+from sluice.sources.tables import stream_table
 from sluice.streaming.latest_versions import run_latest_versions
 
 SCHEMA = "k long, createddate timestamp_ntz, updateddate timestamp_ntz, label string"
@@ -47,3 +48,21 @@ def test_stream_matches_batch_and_survives_restart(spark, tmp_path):
     resumed = TableStore(spark, store.root)
     out = run_latest_versions(spark, stream(spark, src), ["k"], resumed, "latest", checkpoint)
     assert sorted(map(tuple, out.collect())) == expected
+
+
+def test_table_is_streamed_from_a_file_or_a_folder(spark, tmp_path):
+    rows = versions()
+    frame = spark.createDataFrame(rows, SCHEMA)
+    frame.repartition(3).write.parquet(str(tmp_path / "many.parquet"))
+    frame.coalesce(1).write.parquet(str(tmp_path / "one"))
+    (part,) = (tmp_path / "one").glob("part-*")
+    single = tmp_path / "single"
+    single.mkdir()
+    part.rename(single / "t.parquet")
+    (single / "t_old.parquet").write_bytes((single / "t.parquet").read_bytes())
+    expected = sorted(map(tuple, latest_per_key(frame, ["k"], count_as="versions").collect()))
+    for name, path in (("many", tmp_path / "many.parquet"), ("file", single / "t.parquet")):
+        store = TableStore(spark, str(tmp_path / f"store-{name}"))
+        source = stream_table(spark, str(path), SCHEMA)
+        out = run_latest_versions(spark, source, ["k"], store, "latest", str(tmp_path / f"checkpoint-{name}"))
+        assert sorted(map(tuple, out.collect())) == expected
