@@ -293,11 +293,12 @@ def near_duplicate_classes(
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each near-duplicate class, with its columns unchanged: that of the smallest id.
+    A row without an id stays only where no other of its class has one.
 
     Rows are told apart by id and text, so of repeated rows one stays, and of different texts under one id
     each is judged by itself.  Rows without words are no one's duplicates.
     """
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key.alias("key"), F.col(text_col).alias("text"))
     classes = near_duplicate_classes(keyed, "key", "text")
     stay = classes.where("key = component_id").select("key").distinct()
