@@ -26,7 +26,8 @@ INT64_MIN = -(2**63)
 INT64_MAX = 2**63 - 1
 
 
-def _number_text(c: Column) -> Column:
+def number_text(c: Column) -> Column:
+    """The stripped text of a decimal number; null for anything else."""
     s = strip_white_space(c)
     return F.when(s.rlike(DECIMAL_NUMBER), s)
 
@@ -77,7 +78,7 @@ def parse_integer(c: Column) -> Column:
     fraction length); it is whole when k >= 0.  No rounding is involved, so
     '1e-400' is a fraction and '0e999999999' is zero.
     """
-    return bind(_number_text(c), lambda s: bind(_number_parts(s), _integer_from_parts))
+    return bind(number_text(c), lambda s: bind(_number_parts(s), _integer_from_parts))
 
 
 def finite(c: Column) -> Column:
@@ -87,7 +88,7 @@ def finite(c: Column) -> Column:
 
 def parse_double(c: Column) -> Column:
     """Text to the nearest double; junk, NaN and infinities become null."""
-    return finite(_number_text(c).try_cast("double"))
+    return finite(number_text(c).try_cast("double"))
 
 
 def parse_timestamp(c: Column) -> Column:

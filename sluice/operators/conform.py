@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parse import finite, parse_boolean, parse_double, parse_integer, parse_timestamp
+from ..functions.parse import finite, number_text, parse_boolean, parse_double, parse_integer, parse_timestamp
 from ..functions.text import clean_text
 
 SPARK_TYPES = {
@@ -99,6 +99,26 @@ def conform_schema(rows: DataFrame, type_list: Sequence[tuple[str, str]]) -> Dat
     return rows.select(*out)
 
 
+def refused_values(rows: DataFrame, type_list: Sequence[tuple[str, str]], keys: Sequence[str]) -> DataFrame:
+    """``keys, column_name, raw``: text that a strict load refuses, where a lenient one would store null.
+
+    Refused are numbers in an INT column that are fractional or do not fit 64 bits, and text in a
+    BOOLEAN column that is neither blank nor a boolean.  Other junk in an INT column is no number and passes as null.
+    """
+    declared, entries = dict(type_list), []
+    for field in rows.schema.fields:
+        c = F.col(field.name)
+        tests = {
+            "INT": number_text(c).isNotNull() & parse_integer(c).isNull(),
+            "BOOLEAN": clean_text(c).isNotNull() & parse_boolean(c).isNull(),
+        }
+        if isinstance(field.dataType, T.StringType) and declared.get(field.name) in tests:
+            found = F.struct(F.lit(field.name).alias("column_name"), c.alias("raw"))
+            entries.append(F.when(tests[declared[field.name]], found))
+    refused = F.filter(F.array(*entries), lambda v: v.isNotNull())
+    return rows.select(*keys, F.explode(refused).alias("v")).select(*keys, "v.column_name", "v.raw")
+
+
 def round_money(c: Column) -> Column:
     """Round half up to 2 places on the shortest decimal form of the double; null on overflow."""
     return c.try_cast(MONEY)

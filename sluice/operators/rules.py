@@ -14,6 +14,7 @@ expressions and can be evaluated in one scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,34 @@ def evaluate_sql_rules(
     return out.filter(F.col("recordstatus").isin(*statuses))
 
 
+def record_uid(keys: Sequence[str]) -> Column:
+    """What rule results call a record: its key as decimal text, or several key columns as JSON text."""
+    return F.col(keys[0]).cast("string") if len(keys) == 1 else F.to_json(F.struct(*keys))
+
+
+@dataclass(frozen=True)
+class ColumnRule:
+    """A rule on single staged rows: ``fails_when`` is a SQL condition on their columns; null passes."""
+
+    rule_id: str
+    fails_when: str
+
+
+def evaluate_column_rules(
+    staging: DataFrame, keys: Sequence[str], rules: Sequence[ColumnRule], statuses: Sequence[str] = JUDGED_STATUSES
+) -> DataFrame:
+    """One result per judged record and rule, all rules in one scan of ``staging``."""
+    entries = [
+        F.struct(
+            F.lit(rule.rule_id).alias("rule_id"),
+            F.when(F.expr(rule.fails_when), 1).otherwise(0).cast("bigint").alias("recordcount"),
+        )
+        for rule in rules
+    ]
+    judged = staging.filter(F.col("recordstatus").isin(*statuses))
+    return judged.select(record_uid(keys).alias("uid"), "recordstatus", F.inline(F.array(*entries))).select(*RESULT_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Built-in rules as column expressions
 

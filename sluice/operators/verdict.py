@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .rules import record_uid
+
 IN_DIMENSION = "_in_dimension"
 
 
@@ -96,10 +98,10 @@ def run_counts(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def judge_staging(staging: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
+def judge_staging(staging: DataFrame, verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every staged row with its verdict's flag and descriptions (null without a verdict)."""
     v = verdicts.select(F.col("uid").alias("_uid"), "flag", "errordescriptions")
-    joined = staging.join(v, staging[key].cast("string") == v["_uid"], "left")
+    joined = staging.join(v, record_uid(keys) == v["_uid"], "left")
     return joined.drop("_uid")
 
 

@@ -40,14 +40,16 @@ def latest_per_key(
     """One row per key: the newest version, columns unchanged and in source order.
 
     With ``count_as``, a column of that name counts every row of the key,
-    exact repeats included.  With ``among``, only the keys present there are kept.
+    exact repeats included.  With ``among``, only the keys present there are kept,
+    null parts matching null.
     """
     keys = list(keys)
     others = [c for c in rows.columns if c not in keys]
     time = F.coalesce(recency(F.col(updated), F.col(created)), F.lit(NEVER).cast("timestamp_ntz"))
     newest = rows.groupBy(*keys).agg(F.max(time).alias(RECENCY), F.count(F.lit(1)).alias(COUNT))
     if among is not None:
-        newest = newest.join(among.select(*keys), keys, "left_semi")
+        wanted = among.select(*(F.col(k).alias(f"_wanted_{k}") for k in keys))
+        newest = newest.join(wanted, [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys], "left_semi")
     newest = newest.select(*(F.col(k).alias(f"_of_{k}") for k in keys), F.col(RECENCY).alias("_newest"), COUNT)
     same = F.col(RECENCY) == F.col("_newest")
     for k in keys:

@@ -19,12 +19,13 @@ STATE_TABLES = ("bad_projects", "bad_budget_requests", LEDGER, SUMMARIES)
 def open_store(spark: SparkSession, wh: Warehouse, root: str, entities: tuple[Entity, ...] = ()) -> TableStore:
     """A state store under ``root`` whose tables start as the warehouse's state tables.
 
-    Good tables start empty.  Nothing is copied: a table is read from the
+    Good tables start empty, as do bad tables that the warehouse lacks.  Nothing is copied: a table is read from the
     warehouse until the store first writes it.
     """
     seeds = {name: (lambda n=name: wh.read(n)) for name in STATE_TABLES}
     for entity in entities:
-        seeds[entity.good_table] = lambda e=entity: spark.createDataFrame([], judged_schema(e))
+        for name in {entity.good_table, entity.bad_table} - set(STATE_TABLES):
+            seeds[name] = lambda e=entity: spark.createDataFrame([], judged_schema(e))
     return TableStore(spark, root, seeds)
 
 

@@ -1,8 +1,8 @@
-"""The two gated entities, projects and budget requests, described as data.
+"""The gated entities, described as data: projects, budget requests, monthly payments and payment sources.
 
 An entity names its source, keys, staging type list, geometry and money
-columns, text limits and how its staged rows are enriched.  Both pipelines run
-the same operators with these values.
+columns, text limits, how its staged rows are enriched, and rules of its own
+beside those of the catalogue.  All pipelines run the same operators with these values.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ..operators.enrich import Hop, join_latest_chain, join_latest_child, join_lookup, prefixed, probe_parent
+from ..operators.rules import ColumnRule
 from ..sources.tables import Warehouse
 
 
@@ -33,18 +34,12 @@ class Entity:
     text_limits: dict[str, int] = field(default_factory=dict)
     # (selected rows, warehouse, keep) -> enriched rows; ``keep`` may persist reused side tables.
     enrich: Callable[..., DataFrame] | None = None
+    rules: tuple[ColumnRule, ...] = ()
 
     @property
     def staging_columns(self) -> list[str]:
         return [name for name, _ in self.type_list]
 
-    @property
-    def uid(self) -> str:
-        """The rule-result id of a record is its key as decimal text."""
-        if len(self.keys) != 1:
-            raise ValueError("rule results identify records by a single key")
-        return self.keys[0]
-
 
 # Source columns of a project version with their staging types.
 PROJECT_SOURCE_TYPES = (
@@ -176,7 +171,7 @@ BUDGET_REQUEST_TEXT_LIMITS = {
 }
 
 
-def enrich_budget_request(
+def enrich_with_owner(
     staged: DataFrame, wh: Warehouse, keep: Callable[[DataFrame], DataFrame] = lambda d: d
 ) -> DataFrame:
     """Probe the owning project: its id when some project version carries it, else null."""
@@ -195,10 +190,57 @@ BUDGET_REQUEST = Entity(
     money=("budgetrequested",),
     geometry=("position",),
     text_limits=BUDGET_REQUEST_TEXT_LIMITS,
-    enrich=enrich_budget_request,
+    enrich=enrich_with_owner,
 )
 
-ENTITIES = {e.name: e for e in (PROJECT, BUDGET_REQUEST)}
+MONTHLY_PAYMENT = Entity(
+    name="monthly_payment",
+    source="monthly_payments",
+    keys=("projectbuildingmonthlypaymentid",),
+    staging_table="stg_monthly_payment",
+    good_table="good_monthly_payment",
+    bad_table="bad_monthly_payments",
+    entity_link="<#E::table::dqsvc.stagingdb.staging.stg_monthly_payment>",
+    type_list=(
+        ("projectbuildingmonthlypaymentid", "INT"),
+        ("projectid", "INT"),
+        ("createddate", "TIMESTAMP"),
+        ("updateddate", "TIMESTAMP"),
+        ("paymentyear", "INT"),
+        ("paymentmonth", "INT"),
+        ("paidamount", "FLOAT"),
+        ("project_versions_projectid", "INT"),
+    )
+    + STAGING_STATUS_TYPES,
+    money=("paidamount",),
+    geometry=(),
+    enrich=enrich_with_owner,
+)
+
+PAYMENT_SOURCE = Entity(
+    name="payment_source",
+    source="payment_sources",
+    keys=("projectbuildingmonthlypaymentid", "gscodedetailid"),
+    staging_table="stg_payment_source",
+    good_table="good_payment_source",
+    bad_table="bad_payment_sources",
+    entity_link="<#E::table::dqsvc.stagingdb.staging.stg_payment_source>",
+    type_list=(
+        ("projectbuildingmonthlypaymentid", "INT"),
+        ("gscodedetailid", "INT"),
+        ("createddate", "TIMESTAMP"),
+        ("updateddate", "TIMESTAMP"),
+        ("sourceamount", "FLOAT"),
+    )
+    + STAGING_STATUS_TYPES,
+    money=("sourceamount",),
+    geometry=(),
+    rules=(
+        ColumnRule("PS_UNIQUE", "duplicatedcount > 1"),
+        ColumnRule("PS_AMOUNT_NOT_NULL", "sourceamount IS NULL"),
+        ColumnRule("PS_AMOUNT_NON_NEGATIVE", "sourceamount < 0"),
+    ),
+)
 
 
 _SPARK_TYPES = {

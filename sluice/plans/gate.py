@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.routing import route
-from ..operators.rules import evaluate_sql_rules, rule_cores
+from ..operators.rules import evaluate_column_rules, evaluate_sql_rules, rule_cores
 from ..operators.summary import empty_run_summary, run_summary
 from ..operators.verdict import (
     attach_rule_metadata,
@@ -43,9 +43,10 @@ def _noop(step: str) -> None:
 
 
 def rule_results(spark: SparkSession, wh: Warehouse, staging: DataFrame, entity: Entity) -> DataFrame:
-    """Results of every catalogue rule of the entity, for records under judgement."""
+    """Results of the entity's catalogue rules and of its own column rules, for records under judgement."""
     cores = rule_cores(wh.rule_catalog, entity.entity_link)
-    return evaluate_sql_rules(spark, staging, entity.staging_table, cores)
+    results = evaluate_sql_rules(spark, staging, entity.staging_table, cores)
+    return results.unionByName(evaluate_column_rules(staging, entity.keys, entity.rules)) if entity.rules else results
 
 
 @dataclass
@@ -83,7 +84,7 @@ def gate_entity(
     else:
         meta = attach_rule_metadata(results, dimension)
         verdicts = record_verdicts(meta).persist(StorageLevel.MEMORY_AND_DISK)
-        judged = judge_staging(staging, verdicts, entity.uid)
+        judged = judge_staging(staging, verdicts, entity.keys)
         good, bad = route(_good_table(spark, store, entity), store.read(entity.bad_table), judged, entity.keys)
         store.write_many({entity.good_table: good, entity.bad_table: bad}, trigger_id)
         after_step("route")

@@ -24,7 +24,7 @@ from ..sources.store import TableStore, upsert
 from ..sources.tables import Warehouse
 from ..spec import Run, add_months
 from .cycle import apply_retention, open_store, run_cycle
-from .entities import BUDGET_REQUEST, PROJECT, Entity
+from .entities import BUDGET_REQUEST, MONTHLY_PAYMENT, PAYMENT_SOURCE, PROJECT, Entity
 from .gate import LEDGER, LEDGER_KEYS, SUMMARIES, gate_entity, rule_results
 from ..operators.conform import violation_rows
 from .staging_sql import (
@@ -34,7 +34,7 @@ from .staging_sql import (
     PROJECT_JOINS,
     staging_sql,
 )
-from .staging import RAW_GEOMETRY, checked_rows, geometry_status_counts, selected_rows, stage_entity
+from .staging import RAW_GEOMETRY, checked_rows, geometry_status_counts, selected_rows, stage_entity, stage_strictly
 
 AS_OF = datetime(2026, 4, 5, 1, 0)
 SCHEDULED = Run(as_of=AS_OF, reprocess=True)
@@ -75,6 +75,21 @@ def stage_budget_requests(spark: SparkSession, root: str) -> DataFrame:
     return store.read(BUDGET_REQUEST.staging_table)
 
 
+PAYMENTS_OF_2025 = Run(as_of=AS_OF, start_date=date(2025, 1, 1), end_date=date(2025, 12, 31))
+
+
+def stage_monthly_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the monthly payments of the 2025 backfill, so that the catalogue's payment rule has records to judge."""
+    _, store = staged(spark, root, MONTHLY_PAYMENT, PAYMENTS_OF_2025, "stage_monthly_payments")
+    return store.read(MONTHLY_PAYMENT.staging_table)
+
+
+def refused_project_values(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the scheduled run's projects all or nothing: the values that stop the load, none if it went through."""
+    wh, store = fresh_state(spark, root, "stage_projects_strict", PROJECT)
+    return stage_strictly(spark, wh, store, PROJECT, SCHEDULED)
+
+
 def checked_staging(spark: SparkSession, root: str, entity: Entity, run: Run) -> DataFrame:
     """The rows a run's staging forms, with their contract violations, computed lazily."""
     wh = Warehouse(spark, root)
@@ -104,8 +119,9 @@ def staged_rule_results(spark: SparkSession, root: str) -> DataFrame:
     return rule_results(spark, wh, store.read(PROJECT.staging_table), PROJECT)
 
 
-# DuckDB SQL stating the two staging results above.
+# DuckDB SQL stating the staging results above.
 STAGED_PROJECTS_SQL = staging_sql(PROJECT, SCHEDULED, PROJECT_JOINS, PROJECT_JOINED)
+STAGED_MONTHLY_PAYMENTS_SQL = staging_sql(MONTHLY_PAYMENT, PAYMENTS_OF_2025, BUDGET_REQUEST_JOINS, BUDGET_REQUEST_JOINED)
 STAGED_BUDGET_REQUESTS_SQL = staging_sql(BUDGET_REQUEST, MANUAL, BUDGET_REQUEST_JOINS, BUDGET_REQUEST_JOINED)
 
 
@@ -123,6 +139,15 @@ def gate_budget_requests(spark: SparkSession, root: str) -> DataFrame:
     return gated(spark, root, BUDGET_REQUEST, MANUAL, "gate_budget_requests")[2].summary
 
 
+def gate_payment_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Judge the payment sources changed from October 2023 to March 2026 by column rules; each with its verdict."""
+    run = Run(as_of=AS_OF, start_date=date(2023, 10, 1), end_date=date(2026, 3, 31))
+    _, store, _ = gated(spark, root, PAYMENT_SOURCE, run, "gate_payment_sources")
+    columns = [*PAYMENT_SOURCE.keys, "sourceamount", "flag", "errordescriptions"]
+    good, bad = (store.read(t).select(*columns) for t in (PAYMENT_SOURCE.good_table, PAYMENT_SOURCE.bad_table))
+    return good.unionByName(bad)
+
+
 def summary_empty_run(spark: SparkSession, root: str) -> DataFrame:
     """A manual project run over January 2019, when nothing changed: one row of zeros is appended."""
     run = Run(as_of=AS_OF, start_date=date(2019, 1, 1), end_date=date(2019, 1, 31), reprocess=False)

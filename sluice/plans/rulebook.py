@@ -159,14 +159,14 @@ def unjudged_projects(spark: SparkSession, root: str) -> DataFrame:
     run = Run(as_of=AS_OF, start_date=date(2025, 6, 1), end_date=date(2025, 6, 30), reprocess=True)
     wh, store, results = _results(spark, root, "unjudged_records", run)
     verdicts = record_verdicts(attach_rule_metadata(results, wh.rule_dimension))
-    return unjudged(judge_staging(store.read(PROJECT.staging_table), verdicts, "projectid"), PROJECT.keys)
+    return unjudged(judge_staging(store.read(PROJECT.staging_table), verdicts, PROJECT.keys), PROJECT.keys)
 
 
 def judged_project_staging(spark: SparkSession, root: str) -> DataFrame:
     """Every staged project with its verdict's flag and descriptions: the rows good and bad receive."""
     wh, store, results = _results(spark, root, "judged_staging")
     verdicts = record_verdicts(attach_rule_metadata(results, wh.rule_dimension))
-    return judge_staging(store.read(PROJECT.staging_table), verdicts, "projectid")
+    return judge_staging(store.read(PROJECT.staging_table), verdicts, PROJECT.keys)
 
 
 def rule_dimension_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import is_blank, normalize_point
-from ..operators.conform import check_contract, conform_schema, passing_rows, round_money, violation_rows
+from ..operators.conform import check_contract, conform_schema, passing_rows, refused_values, round_money, violation_rows
 from ..operators.selection import select_incremental
 from ..sources.store import TableStore, append
 from ..sources.tables import Warehouse
@@ -87,7 +87,7 @@ def geometry_status_counts(rows: DataFrame, raw_columns: dict[str, str]) -> Data
 class Staged:
     staging: DataFrame
     violations: DataFrame
-    geometry: DataFrame
+    geometry: DataFrame | None
 
 
 def quarantined_keys(store: TableStore, entity: Entity, run: Run) -> DataFrame | None:
@@ -129,13 +129,26 @@ def stage_entity(spark: SparkSession, wh: Warehouse, store: TableStore, entity:
     selected = keep(selected_rows(wh, entity, run, quarantined_keys(store, entity, run)))
     checked = keep(checked_rows(wh, entity, selected, keep))
     try:
-        raw = {c: RAW_GEOMETRY + c for c in entity.geometry}
-        names = [entity.staging_table, f"{entity.staging_table}_violations", f"{entity.staging_table}_geometry"]
-        outputs = [staging_rows(checked, entity), violation_rows(checked, entity.keys),
-                   geometry_status_counts(checked, raw)]
-        store.write_many(dict(zip(names, outputs)), run.trigger_id(entity.staging_table))
-        staging, violations, geometry = (store.read(n) for n in names)
+        table = entity.staging_table
+        outputs = {table: staging_rows(checked, entity), f"{table}_violations": violation_rows(checked, entity.keys)}
+        if entity.geometry:
+            outputs[f"{table}_geometry"] = geometry_status_counts(checked, {c: RAW_GEOMETRY + c for c in entity.geometry})
+        store.write_many(outputs, run.trigger_id(table))
     finally:
         for rows in persisted:
             rows.unpersist()
-    return Staged(staging, violations, geometry)
+    geometry = store.read(f"{table}_geometry") if entity.geometry else None
+    return Staged(store.read(table), store.read(f"{table}_violations"), geometry)
+
+
+def stage_strictly(spark: SparkSession, wh: Warehouse, store: TableStore, entity: Entity, run: Run) -> DataFrame:
+    """Stage all or nothing: with any refused value the staging table stays as it is.
+
+    Returns the refused values, which are also stored as ``<staging table>_refused``.
+    """
+    selected = selected_rows(wh, entity, run, quarantined_keys(store, entity, run))
+    refused = refused_values(selected, entity.type_list, entity.keys)
+    refused = store.write(f"{entity.staging_table}_refused", refused, run.trigger_id(entity.staging_table))
+    if refused.isEmpty():
+        stage_entity(spark, wh, store, entity, run)
+    return refused

@@ -13,7 +13,7 @@ def test_good_bad_and_unjudged_partition_staging(spark, data_root):
     wh, store = jobs.staged(spark, f"{data_root}/sf0.001", PROJECT, jobs.SCHEDULED, "partition")
     staging = store.read(PROJECT.staging_table)
     results = rule_results(spark, wh, staging, PROJECT)
-    judged = judge_staging(staging, record_verdicts(attach_rule_metadata(results, wh.rule_dimension)), "projectid")
+    judged = judge_staging(staging, record_verdicts(attach_rule_metadata(results, wh.rule_dimension)), PROJECT.keys)
     good, bad = split_good_bad(judged)
     unjudged = judged.filter(F.col("flag").isNull())
     def keys(df):

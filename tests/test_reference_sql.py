@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from sluice.plans import conformance, geometry, history, monitoring, rulebook
+from sluice.plans import conformance, geometry, history, monitoring, rulebook, trend
 from sluice.plans import jobs
 
 from .conftest import duckdb_views
@@ -46,6 +46,8 @@ CASES = [
     (jobs.purge_resolved_bad, monitoring.PURGE_RESOLVED_BAD_SQL),
     (jobs.stage_projects, jobs.STAGED_PROJECTS_SQL),
     (jobs.stage_budget_requests, jobs.STAGED_BUDGET_REQUESTS_SQL),
+    (jobs.stage_monthly_payments, jobs.STAGED_MONTHLY_PAYMENTS_SQL),
+    (trend.project_quality_trend, trend.PROJECT_QUALITY_TREND_SQL),
 ]
 
 
