@@ -2,8 +2,8 @@
 
 Each parser ignores outer white space, accepts only the documented layouts and
 returns null for anything else, so that rules can flag the bad value instead of
-the load failing.  All of them are built-in expressions and stay inside
-whole-stage code generation.
+the load failing.  All of them are built-in expressions; ``parse_integer`` uses
+a lambda, which Spark evaluates outside whole-stage code generation.
 """
 
 from __future__ import annotations
