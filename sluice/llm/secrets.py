@@ -24,6 +24,8 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "entropy")
 SPAN = 20
+#: Windows followed in one go; a longer string is cut up, since reaching a character costs its distance from the start.
+STRETCH = 250
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Character class: what a whole candidate must look like, and the entropy in bits from which a window is random.
 CLASSES = {
@@ -34,7 +36,7 @@ CLASSES = {
 #: Harmless forms: UUIDs, paths of words, placeholders, and runs of the alphabet or of digits in order.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^/?[A-Za-z]+([/_-][A-Za-z]+)+[0-9]{0,4}/?$",
+    r"^/?[A-Za-z]+([/_-][A-Za-z]+)++[0-9]{0,4}/?$",
     r"(?i)example|placeholder|your[-_]|xxxx|abcdefgh|12345678",
 )
 MASK = "[secret]"
@@ -94,6 +96,23 @@ def _random_part(candidate: Column, least: Column) -> Column:
     return F.aggregate(steps, begin, move)
 
 
+def _random_range(candidate: Column, least: Column) -> Column:
+    """``_random_part`` of a string of any length, from stretches that overlap by all but one character of a window."""
+    stretches = F.regexp_extract_all(candidate, F.lit(f".{{1,{STRETCH}}}"), F.lit(0))
+
+    def joined(found: Column) -> Column:
+        ahead = F.transform(found, lambda x, i: F.concat(x, F.left(F.coalesce(F.get(found, i + 1), F.lit("")), F.lit(SPAN - 1))))
+        return F.transform(ahead, lambda x, i: F.when(F.length(x) >= SPAN, F.struct(_random_part(x, least).alias("part"), (i * STRETCH).alias("at"))))
+
+    def bounds(parts: Column) -> Column:
+        return F.struct(
+            F.array_min(F.transform(parts, lambda x: x["at"] + x["part"]["first"])).alias("first"),
+            F.array_max(F.transform(parts, lambda x: x["at"] + x["part"]["last"])).alias("last"),
+        )
+
+    return once(once(stretches, joined), bounds)
+
+
 def _random_spans(text: Column) -> Column:
     def class_bits(found: Column) -> Column:
         bits = F.lit(None).cast("double")
@@ -103,10 +122,9 @@ def _random_spans(text: Column) -> Column:
             bits = F.when(~found.rlike(pattern), bits)
         return bits
 
-    candidates = F.filter(_placed(text, CANDIDATE), lambda x: class_bits(x["found"]).isNotNull())
-    judged = F.transform(
-        candidates, lambda x: F.struct(x["start"].alias("start"), _random_part(x["found"], class_bits(x["found"])).alias("part"))
-    )
+    rated = F.transform(_placed(text, CANDIDATE), lambda x: F.struct(x["start"].alias("start"), x["found"].alias("found"), class_bits(x["found"]).alias("bits")))
+    candidates = F.filter(rated, lambda x: x["bits"].isNotNull())
+    judged = F.transform(candidates, lambda x: F.struct(x["start"].alias("start"), _random_range(x["found"], x["bits"]).alias("part")))
     return F.transform(
         F.filter(judged, lambda x: x["part"]["first"].isNotNull()),
         lambda x: _span("entropy", x["start"] + x["part"]["first"], x["start"] + x["part"]["last"] + SPAN),
