@@ -9,8 +9,11 @@ only groups whose bound reaches the threshold are opened and compared with their
    that most nodes share among those its neighbours favour; a node is a query to every other group with which it shares two keys.
    Two documents at the threshold share fewer than two keys with a probability of 1e-9.
 3. Each group is one stretch of a sorted partition: its members, then its queries, which stream
-   by.  Bound and comparison use exact set sizes and intersections.  A group too large for a task's
-   memory is split into pages, and every query meets every page, so no pair of nodes is lost.
+   by.  Bound and comparison use exact set sizes and intersections.  A large group is split into
+   pages, which different tasks compare, and every query meets every page.  One leader stands on all
+   pages of its group.  Members that links lead to their leader are in one class already; only the
+   others are queries to the group's other pages, so no link between classes is lost and the work on
+   a group of near copies grows with its size, not with the square of it.
 4. Verified links become classes by alternating large-star and small-star steps.
 """
 
@@ -28,8 +31,10 @@ from sluice.llm.words import NOT_SPACE, mixed, pieces, windows
 from sluice.session import workspace
 
 BANDS, ROWS = 64, 4
-#: Shingles of a group held in memory by one task.
-PAGE_SHINGLES = 2_000_000
+#: Shingles on one page of a group, about; a task holds one page in memory.
+PAGE_SHINGLES = 100_000
+#: What a node is on a page, in the order of reading.
+LEADER, MEMBER, QUERY = 0, 1, 2
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -134,6 +139,7 @@ class _Group:
                 self.label[np.isin(self.label, found)] = found[0]
 
     def member_links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each member with the first of its class on this page: the leader, if that is in the class."""
         apart = np.flatnonzero(self.label != np.arange(len(self.label)))
         return self.nodes[apart], self.nodes[self.label[apart]]
 
@@ -153,14 +159,14 @@ def _links(part: int, whole: int):
 
         for batch in batches:
             found = []
-            rows = zip(*(batch[c].to_numpy(zero_copy_only=False) for c in ("key", "page", "query", "node", "shingles")), strict=True)
-            for key, page, query, node, data in rows:
+            rows = zip(*(batch[c].to_numpy(zero_copy_only=False) for c in ("key", "page", "role", "node", "shingles")), strict=True)
+            for key, page, role, node, data in rows:
                 shingles = np.frombuffer(data, np.uint64)
                 if (key, page) != cell:
                     if group is None and len(nodes) > 1:
                         found.append(closed().member_links())
                     cell, group, nodes, sets = (key, page), None, [], []
-                if not query:
+                if role != QUERY:
                     nodes.append(node)
                     sets.append(shingles)
                 elif nodes:
@@ -212,6 +218,18 @@ def classes_of_links(links: DataFrame, folder: str) -> DataFrame:
         edges = saved(star(star(edges, larger=True), larger=False), f"{folder}/links-{step}")
 
 
+def _compared(cells: DataFrame, texts: DataFrame, first: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` from comparing every page, ``key, page`` in ``cells``, with the nodes on it."""
+    # A page with one node has nothing to compare.
+    busy = cells.groupBy("key", "page").agg(F.count("*").alias("n")).where("n > 1").select("key", "page")
+    cells = cells.join(busy, ["key", "page"])
+    wanted = cells.select("node").distinct().join(first, "node")
+    sets = texts.join(wanted, "id").select("node", "text").mapInArrow(_node_sets(words), "node long, shingles binary")
+    placed = cells.join(sets, "node").repartition("key", "page").sortWithinPartitions("key", "page", "role")
+    step = gcd(percent, 100)
+    return placed.select("key", "page", "role", "node", "shingles").mapInArrow(_links(percent // step, 100 // step), "a long, b long")
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -261,25 +279,24 @@ def near_duplicate_classes(
         .where("n > 1")
     )
     to_pages = F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("page")
+    members = member.select("node", F.col("own").alias("key"), "page", F.lit(MEMBER).alias("role"))
+    split = member.where("pages > 1")
+    leaders = split.groupBy("own").agg(F.min("node").alias("leader"), F.first("pages").alias("pages"))
+    # On its own page a leader is a member too; the two copies link, which changes nothing.
     cells = (
-        member.select("node", F.col("own").alias("key"), "page", F.lit(0).alias("query"))
-        .unionByName(across.select("node", F.col("group").alias("key"), to_pages, F.lit(1).alias("query")))
-        .unionByName(
-            member.where("pages > 1")
-            .select("node", F.col("own").alias("key"), F.col("page").alias("home"), to_pages, F.lit(1).alias("query"))
-            .where("page > home")
-            .drop("home")
-        )
+        members.unionByName(leaders.select(F.col("leader").alias("node"), F.col("own").alias("key"), to_pages, F.lit(LEADER).alias("role")))
+        .unionByName(across.select("node", F.col("group").alias("key"), to_pages, F.lit(QUERY).alias("role")))
     )
-    cells = saved(cells, f"{folder}/cells")
-    # A group of one that nobody asks has nothing to compare.
-    busy = cells.groupBy("key", "page").agg(F.count("*").alias("n")).where("n > 1").select("key", "page")
-    cells = cells.join(busy, ["key", "page"])
-    wanted = cells.select("node").distinct().join(first.select("node", "id"), "node")
-    sets = texts.join(wanted, "id").select("node", "text").mapInArrow(_node_sets(words), "node long, shingles binary")
-    compared = cells.join(sets, "node").repartition("key", "page").sortWithinPartitions("key", "page", "query")
-    step = gcd(percent, 100)
-    links = compared.select("key", "page", "query", "node", "shingles").mapInArrow(_links(percent // step, 100 // step), "a long, b long")
+    sources = texts, first.select("node", "id")
+    links = saved(_compared(saved(cells, f"{folder}/cells"), *sources, words, percent), f"{folder}/found")
+
+    led = links.join(leaders.select(F.col("leader").alias("b"), "own"), "b").select(F.col("a").alias("node"), "own")
+    apart = split.join(leaders.select(F.col("leader").alias("node"), "own").unionByName(led), ["node", "own"], "left_anti")
+    asking = apart.select("node", F.col("own").alias("key"), F.col("page").alias("home"), to_pages, F.lit(QUERY).alias("role"))
+    asking = saved(asking.where("page <> home").drop("home"), f"{folder}/apart")
+    if not asking.isEmpty():
+        asked = members.join(asking.select("key", "page").distinct(), ["key", "page"], "left_semi")
+        links = links.unionByName(_compared(asking.unionByName(asked), *sources, words, percent))
 
     labels = classes_of_links(links, folder)
     named = first.select("node", "id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

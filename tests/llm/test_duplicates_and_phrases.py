@@ -1,8 +1,10 @@
 """Near-duplicate classes and benchmark phrases against plain versions of both."""
 
 import hashlib
+import random
 import re
 
+from sluice.llm import jaccard_join
 from sluice.llm.jaccard_join import near_duplicate_classes, without_near_duplicates
 from sluice.llm.phrase_index import benchmark_overlap, build_index, find_phrases, without_benchmark
 
@@ -12,14 +14,37 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def smallest_reachable(rows):
+    """For each id, the smallest one that links lead to, from all pairs of ``id, shingles``."""
+    links = [(i, j) for i, a in rows for j, b in rows if a and b and 100 * len(a & b) >= 75 * len(a | b)]
+    label, before = {i: i for i, _ in rows}, None
+    while label != before:
+        before = dict(label)
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+    return label
+
+
+def test_large_groups_are_compared_across_pages(spark, monkeypatch):
+    rng, text, texts = random.Random(5), [f"w{k}" for k in range(120)], []
+    for k in range(150):  # a chain of small edits, with near copies of each link and of the first text
+        text = list(text)
+        text[rng.randrange(120)] = f"new{k}"
+        texts.append(" ".join(text))
+        near = (text if k % 2 else texts[0].split()).copy()
+        near[rng.randrange(120)] = f"other{k}"
+        texts.append(" ".join(near))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    label = smallest_reachable([(k, shingles(t)) for k, t in enumerate(texts)])
+    for size in (1_000_000, 1500):
+        monkeypatch.setattr(jaccard_join, "PAGE_SHINGLES", size)
+        assert {r.doc_id: r.component_id for r in near_duplicate_classes(docs).collect()} == label
+
+
 def test_classes_match_all_pairs(docs):
     rows = [(r.doc_id, shingles(r.text)) for r in docs.collect() if r.doc_id is not None]
-    label = {i: i for i, _ in rows}
-    for _ in rows:
-        for i, a in rows:
-            for j, b in rows:
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    label[i] = label[j] = min(label[i], label[j])
+    label = smallest_reachable(rows)
     found = near_duplicate_classes(docs).collect()
     assert len(found) == docs.count()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == {(i, len(s), label[i]) for i, s in rows}
