@@ -2,7 +2,7 @@
 
 A page is cut into flat text blocks.  A decision tree tells main text from the rest by each block's
 number of words and link density, those of its two neighbours, and the kind of elements around it.  The
-tree is grown from ``LABELLED_BLOCKS``, a small table of typical blocks.
+tree is grown from ``labelled_blocks``, typical blocks in all combinations.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -32,47 +33,31 @@ class Block(NamedTuple):
     in_side: int
 
 
-#: Blocks made up for training, each with 1 for main text.
-LABELLED_BLOCKS = [
-    # An article: title, long and short paragraphs, one with a link, a linked source.
-    (Block(9, 0.0, 6, 1.0, 80, 0.0, 1, 0), 1),
-    (Block(80, 0.0, 9, 0.0, 120, 0.02, 1, 0), 1),
-    (Block(120, 0.02, 80, 0.0, 2, 0.0, 1, 0), 1),
-    (Block(2, 0.0, 120, 0.02, 45, 0.0, 1, 0), 1),
-    (Block(1, 0.0, 3, 0.0, 12, 0.0, 1, 0), 1),
-    (Block(30, 0.3, 45, 0.0, 5, 1.0, 1, 0), 1),
-    (Block(5, 1.0, 30, 0.3, 12, 0.1, 1, 0), 1),
-    (Block(3, 0.0, 0, 0.0, 0, 0.0, 1, 0), 1),
-    # Articles that follow a menu at once, end after a link, or have one short paragraph.
-    (Block(7, 0.0, 1, 1.0, 10, 0.0, 1, 0), 1),
-    (Block(2, 0.0, 2, 1.0, 4, 1.0, 1, 0), 1),
-    (Block(5, 0.0, 3, 1.0, 0, 0.0, 1, 0), 1),
-    (Block(20, 0.0, 6, 1.0, 3, 0.0, 1, 0), 1),
-    (Block(4, 1.0, 1, 1.0, 2, 1.0, 1, 0), 1),
-    # Adverts, forms, notices and reader comments, inside and outside an article.
-    (Block(12, 0.0, 80, 0.0, 90, 0.0, 1, 1), 0),
-    (Block(60, 0.0, 90, 0.0, 55, 0.0, 1, 1), 0),
-    (Block(3, 0.0, 90, 0.0, 2, 1.0, 1, 1), 0),
-    (Block(14, 0.0, 5, 1.0, 9, 0.0, 0, 1), 0),
-    (Block(40, 0.1, 20, 0.0, 35, 0.0, 0, 1), 0),
-    (Block(70, 0.0, 35, 0.0, 60, 0.0, 0, 1), 0),
-    (Block(1, 1.0, 1, 1.0, 1, 1.0, 0, 1), 0),
-    (Block(8, 0.2, 3, 0.0, 0, 0.0, 0, 1), 0),
-    # Pages without telling elements: paragraphs, their title, and links, bylines and small print around them.
-    (Block(70, 0.0, 8, 0.0, 50, 0.0, 0, 0), 1),
-    (Block(50, 0.05, 70, 0.0, 90, 0.0, 0, 0), 1),
-    (Block(25, 0.0, 60, 0.0, 40, 0.1, 0, 0), 1),
-    (Block(8, 0.0, 2, 1.0, 70, 0.0, 0, 0), 1),
-    (Block(4, 0.0, 50, 0.0, 65, 0.0, 0, 0), 1),
-    (Block(18, 0.0, 40, 0.0, 4, 1.0, 0, 0), 1),
-    (Block(2, 1.0, 2, 1.0, 2, 1.0, 0, 0), 0),
-    (Block(2, 1.0, 0, 0.0, 3, 1.0, 0, 0), 0),
-    (Block(12, 0.9, 4, 1.0, 10, 0.8, 0, 0), 0),
-    (Block(25, 0.8, 12, 0.9, 3, 1.0, 0, 0), 0),
-    (Block(6, 0.0, 3, 1.0, 0, 0.0, 0, 0), 0),
-    (Block(5, 0.0, 2, 1.0, 4, 1.0, 0, 0), 0),
-    (Block(3, 0.0, 7, 0.5, 5, 0.0, 0, 0), 0),
-]
+#: Words and link density of made-up blocks: running text, menus and link lists, and short lines.
+TEXT = [(25, 0.0), (25, 0.3), (60, 0.1), (120, 0.0), (300, 0.0), (300, 0.3)]
+LINKS = [(2, 1.0), (12, 0.9), (25, 0.7), (60, 0.8), (300, 0.7)]
+SHORT = [(1, 0.0), (4, 0.0), (4, 0.3), (12, 0.0), (12, 0.3)]
+
+
+def labelled_blocks() -> list[tuple[Block, int]]:
+    """Every made-up block between every two others, in each kind of place, with 1 for main text.
+
+    Where no element tells, running text is main text whatever stands beside it, links never are, and a short
+    line is if it stands beside a text of some words: a title, or a paragraph among short ones.  In an article only
+    link lists of many words are left out; menus, forms and footers are left out whole.
+    """
+
+    def beside_text(*neighbours: tuple[int, float]) -> bool:
+        return any(words >= 12 and links < 0.5 for words, links in neighbours)
+
+    out = []
+    around = [(0, 0.0), *TEXT, *LINKS, *SHORT]
+    for own, before, after in product([*TEXT, *LINKS, *SHORT], around, around):
+        plain = own in TEXT or (own in SHORT and beside_text(before, after))
+        in_article = own not in LINKS or own[0] < 25
+        for place, main in (((0, 0), plain), ((1, 0), in_article), ((0, 1), False), ((1, 1), False)):
+            out.append((Block(*own, *before, *after, *place), int(main)))
+    return out
 
 
 def grow(rows: np.ndarray, labels: np.ndarray) -> tuple | int:
@@ -97,7 +82,8 @@ def grow(rows: np.ndarray, labels: np.ndarray) -> tuple | int:
 
 
 def trained_tree() -> tuple | int:
-    return grow(np.array([b for b, _ in LABELLED_BLOCKS], float), np.array([y for _, y in LABELLED_BLOCKS]))
+    blocks, labels = zip(*labelled_blocks(), strict=True)
+    return grow(np.array(blocks, float), np.array(labels))
 
 
 def is_main(tree: tuple | int, block: Block) -> bool:
