@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 class Block(NamedTuple):
     """Words and link density (share of words inside links) of a block and its neighbours, and whether
-    it stands in an article or main element, and in a menu, footer, form or the like."""
+    it stands in an article or main element, in a menu, footer, form or the like, and in a part that only its name
+    tells to be one."""
 
     words: int
     links: float
@@ -31,6 +33,7 @@ class Block(NamedTuple):
     links_after: float
     in_article: int
     in_side: int
+    in_named: int
 
 
 #: Words and link density of made-up blocks: running text, menus and link lists, and short lines.
@@ -44,7 +47,8 @@ def labelled_blocks() -> list[tuple[Block, int]]:
 
     Where no element tells, running text is main text whatever stands beside it, links never are, and a short
     line is if it stands beside a text of some words: a title, or a paragraph among short ones.  In an article only
-    link lists of many words are left out; menus, forms and footers are left out whole.
+    link lists of many words are left out; menus, forms and footers are left out whole.  Names are chosen freely, so
+    long running text outweighs them.
     """
 
     def beside_text(*neighbours: tuple[int, float]) -> bool:
@@ -55,8 +59,10 @@ def labelled_blocks() -> list[tuple[Block, int]]:
     for own, before, after in product([*TEXT, *LINKS, *SHORT], around, around):
         plain = own in TEXT or (own in SHORT and beside_text(before, after))
         in_article = own not in LINKS or own[0] < 25
-        for place, main in (((0, 0), plain), ((1, 0), in_article), ((0, 1), False), ((1, 1), False)):
-            out.append((Block(*own, *before, *after, *place), int(main)))
+        long = own in TEXT and own[0] >= 120
+        for article, side, named in product((0, 1), repeat=3):
+            main = not side and (long if named else in_article if article else plain)
+            out.append((Block(*own, *before, *after, article, side, named), int(main)))
     return out
 
 
@@ -107,25 +113,38 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SIDE_ELEMENTS = frozenset("nav footer aside form dialog menu".split())
+#: Those whose articles are not the page's own; a form may be wrapped around a whole page.
+TEASING = SIDE_ELEMENTS - {"form"}
+COMMENTS = 2
+#: Before a name that says what a part is, not what it lacks or stands beside.
+NAME_START = r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])"
 SIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|comments?|replies|respond|disqus|sidebar|side|widget|menu|nav\w*|breadcrumbs?"
-    r"|footer|masthead|header|related|share|sharing|social|newsletter|subscribe|signup|login|search|pagination|copyright|legal)(?:$|[\s_-])",
+    NAME_START + r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|sidebar|side|widget|menu|nav\w*|breadcrumbs?"
+    r"|footer|related|share|sharing|social|newsletter|subscribe|signup|login|search|pagination|copyright|legal)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: The head of a page, but not that of an article, which has its title.
+HEAD_NAME = re.compile(NAME_START + r"(?<!\bentry-)(?<!\bpost-)(?<!\barticle-)(?:masthead|header)(?:$|[\s_-])", re.IGNORECASE)
+#: Readers' comments are running text too, so their length says nothing.
+COMMENTS_NAME = re.compile(NAME_START + r"(?:comments?(?!-(?:open|closed))|replies|respond|disqus)(?:$|[\s_-])", re.IGNORECASE)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
-    """``text, words, linked words, in article, in side`` of each block that has text, in page order."""
-    open_elements: list[tuple[str, int, int]] = []  # name, and whether it lies in an article and in a side part
+def text_blocks(page: str) -> Iterator[tuple[str, int, int, int, int, int]]:
+    """``text, words, linked words, in article, in side, named part`` of each block that has text, in page order.
+
+    Parts whose name tells a side part are numbered from 1; a block has the number of the innermost, or 0.
+    """
+    open_elements: list[tuple[str, int, int, int]] = []  # name, and what holds for blocks inside
     parts: list[str] = []
-    linked = in_link = at = 0
+    linked = in_link = at = parts_named = 0
+    article_seen = False
 
-    def closed() -> Iterator[tuple[str, int, int, int, int]]:
+    def closed() -> Iterator[tuple[str, int, int, int, int, int]]:
         text = " ".join("".join(parts).split())
         if text:
-            _, article, side = open_elements[-1] if open_elements else ("", 0, 0)
-            yield text, len(text.split(" ")), linked, article, side
+            _, *place = open_elements[-1] if open_elements else ("", 0, 0, 0)
+            yield text, len(text.split(" ")), linked, *place
 
     for mark in MARKUP.finditer(page):
         if mark.start() > at:
@@ -151,12 +170,25 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
         elif name not in VOID:
             if name == "p" and open_elements and open_elements[-1][0] == "p":
                 open_elements.pop()
-            _, article, side = open_elements[-1] if open_elements else ("", 0, 0)
-            article = article or int(name in ("article", "main"))
+            _, article, side, named = open_elements[-1] if open_elements else ("", 0, 0, 0)
             called = " ".join(x.strip("\"'") for x in NAMED.findall(rest)) if rest.strip() else ""
-            aside = name in SIDE_ELEMENTS or (name == "header" and not article)
-            named = name not in ("html", "body", "article", "main", "header") and bool(SIDE_NAME.search(called))
-            open_elements.append((name, article, side or int(aside or named)))
+            comments = bool(called) and name not in ("html", "body", "main") and bool(COMMENTS_NAME.search(called))
+            if name == "main" or (name == "article" and not article_seen and not comments):
+                # What surrounds the first article says nothing about it, unless it is a teaser in a menu or a comment.
+                # Later ones are often teasers of other pages.
+                inside = name == "article" and any(x[0] in TEASING or x[2] == COMMENTS for x in open_elements)
+                side, named = side if inside else 0, 0
+            article_seen = article_seen or name == "article"
+            article = article or int(name in ("article", "main"))
+            if comments:
+                side = COMMENTS
+            elif name in SIDE_ELEMENTS or (name == "header" and not article):
+                side = side or 1
+            elif called and name not in ("html", "body", "article", "main", "header"):
+                if SIDE_NAME.search(called) or (not article and HEAD_NAME.search(called)):
+                    parts_named += 1
+                    named = parts_named
+            open_elements.append((name, article, side, named))
     if at < len(page):
         piece = html.unescape(page[at:])
         parts.append(piece)
@@ -165,12 +197,19 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
 
 
 def main_text(page: str | None, tree: tuple | int) -> str:
-    """The blocks that the tree takes for main text, joined by line ends."""
+    """The blocks that the tree takes for main text, joined by line ends.
+
+    A named part with half of the page's words outside links is no side part but wrapped around the main text.
+    """
     blocks = list(text_blocks(page or ""))
-    sizes = [(0, 0.0), *((n, linked / n) for _, n, linked, _, _ in blocks), (0, 0.0)]
+    sizes = [(0, 0.0), *((n, linked / n) for _, n, linked, *_ in blocks), (0, 0.0)]
+    inside: Counter[int] = Counter()
+    for _, n, linked, _, side, named in blocks:
+        inside[named] += 0 if side else n - linked
+    half = inside.total() / 2
     kept = []
-    for k, (text, _, _, article, side) in enumerate(blocks, 1):
-        if is_main(tree, Block(*sizes[k], *sizes[k - 1], *sizes[k + 1], article, side)):
+    for k, (text, _, _, article, side, named) in enumerate(blocks, 1):
+        if is_main(tree, Block(*sizes[k], *sizes[k - 1], *sizes[k + 1], article, int(side > 0), int(named > 0 and inside[named] < half))):
             kept.append(text)
     return "\n".join(kept)
 
