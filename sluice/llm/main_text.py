@@ -99,11 +99,19 @@ def is_main(tree: tuple | int, block: Block) -> bool:
     return bool(tree)
 
 
-#: A comment; an element whose content is no text of the page; a tag; or another declaration.
+#: Elements that end a button or select which is never closed.
+BLOCKS = (
+    "address|article|aside|blockquote|body|center|dd|details|dialog|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|p|pre"
+    "|section|table|tbody|td|tfoot|th|thead|tr|ul"
+)
+#: A comment; an empty element; an element whose content is no text of the page, closed or not; a tag; or another declaration.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*(?:>.*?(?:</\1\b[^>]*(?:>|\Z)|\Z)|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(?:svg|iframe|object)\b[^>]*/>"
+    r"|<(?P<hidden>script|style|title|noscript|template|textarea|svg|iframe|object)\b[^>]*(?:>.*?(?:</(?P=hidden)\b[^>]*(?:>|\Z)|\Z)|\Z)"
+    r"|<(?P<control>select|button)\b[^>]*(?:>(?:[^<]*+(?:<(?!/?(?P=control)\b)[^<]*+)*+</(?P=control)\b[^>]*(?:>|\Z)"
+    rf"|[^<]*+(?:<(?!/?(?:(?P=control)|{BLOCKS})\b)[^<]*+)*+)|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -152,7 +160,7 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, int, int, int]]:
             parts.append(piece)
             linked += len(piece.split()) if in_link else 0
         at = mark.end()
-        end, name, rest = mark.group(2), (mark.group(3) or "").lower(), mark.group(4)
+        end, name, rest = mark["end"], (mark["name"] or "").lower(), mark["rest"]
         if not name:
             continue
         if name == "a":
