@@ -3,7 +3,8 @@
 No rule rejects a document by itself.  Each of ``RULES`` votes good or bad, or abstains between its
 two thresholds.  Expectation-maximisation estimates from the votes of all documents how often each
 rule votes either way on good and on bad documents, and a document's quality is the posterior
-probability that these rates give its votes.  The estimate needs only how often each combination of
+probability that these rates give its votes.  A rule that abstains says nothing: neither the rates
+nor the posterior count it.  The estimate needs only how often each combination of
 votes occurs, at most 3 ** len(RULES) counts, however many documents there are.
 """
 
@@ -90,26 +91,28 @@ def _votes() -> list[Column]:
 
 
 def estimate_rates(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[list[list[float]]]]:
-    """The share of good documents, and ``rates[rule][is_bad][vote]``, from counted vote combinations.
+    """The share of good documents, and ``rates[rule][is_bad][vote]`` among real votes, from counted vote combinations.
 
     Junk of one kind offends one rule and pleases the others, so a document starts as bad when any rule
     speaks against it.  Expectation and maximisation then alternate ``ROUNDS`` times, with one imagined
-    document for every vote, so no rate is 0.
+    document for every vote, so no rate is 0.  The rates of ``SILENT`` are 1 on both sides, which leaves the
+    odds as they are.
     """
     posterior = [0.05 if BAD in votes else 0.95 for votes, _ in patterns]
     share, rates = 0.5, []
     for _ in range(ROUNDS):
-        rates = [[[1.0] * 3, [1.0] * 3] for _ in RULES]
+        rates = [[[1.0] * 2, [1.0] * 2] for _ in RULES]
         good = total = 1.0
         for (votes, n), p in zip(patterns, posterior, strict=True):
             good, total = good + n * p, total + n
             for rule, vote in zip(rates, votes, strict=True):
-                rule[0][vote] += n * p
-                rule[1][vote] += n * (1 - p)
-        rates = [[[x / sum(side) for x in side] for side in rule] for rule in rates]
+                if vote != SILENT:
+                    rule[0][vote] += n * p
+                    rule[1][vote] += n * (1 - p)
+        rates = [[[*(x / sum(side) for x in side), 1.0] for side in rule] for rule in rates]
         for on_good, _ in rates:
             alarms = min(on_good[BAD], MOST_FALSE_ALARMS)
-            on_good[:] = [x * (1 - alarms) / (1 - on_good[BAD]) for x in on_good[:BAD]] + [alarms] + [on_good[SILENT] * (1 - alarms) / (1 - on_good[BAD])]
+            on_good[:BAD + 1] = 1 - alarms, alarms
         share = min(good / (total + 1), 1 - 1e-6)
         odds = [sum(math.log(r[0][v] / r[1][v]) for r, v in zip(rates, votes, strict=True)) for votes, _ in patterns]
         posterior = [1 / (1 + math.exp(min(700.0, -x - math.log(share / (1 - share))))) for x in odds]
