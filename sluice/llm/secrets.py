@@ -4,7 +4,7 @@ Three patterns catch credentials by their surroundings or their form.  Others ar
 randomness: in every long string without spaces, the Shannon entropy of a sliding window of ``SPAN``
 characters is followed.  When the window moves by one, only the counts of the leaving and of the
 entering character change, so the entropy is updated from those two.  Each character class has its
-own threshold, and an allow-list keeps known harmless forms out.
+own threshold, and an allow-list keeps known harmless forms and parts out.
 """
 
 from __future__ import annotations
@@ -30,15 +30,24 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Character class: what a whole candidate must look like, and the entropy in bits from which a window is random.
 CLASSES = {
     "hexadecimal": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
+    "lower case and digits": (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", 3.5),
+    "upper case and digits": (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", 3.4),
     "letters and digits": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]+$", 3.6),
     "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])(?=.*[+/_=-])[A-Za-z0-9+/_=-]+$", 3.7),
 }
-#: Harmless forms: UUIDs, paths of words, placeholders, and runs of the alphabet or of digits in order.
+#: Harmless forms of a whole candidate: UUIDs and paths of words.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^/?[A-Za-z]+([/_-][A-Za-z]+)++[0-9]{0,4}/?$",
-    r"(?i)example|placeholder|your[-_]|xxxx|abcdefgh|12345678",
 )
+_ORDERED = ("abcdefghijklmnopqrstuvwxyz", "0123456789")
+#: Characters of harmless parts: placeholder words, words after "your", and runs of the alphabet or of digits in order.
+#: They count as one repeated character, so they lower the entropy of windows over them and of no others.
+HARMLESS = "|".join((
+    *(rf"(?<={word[:k]}){word[k]}(?={word[k + 1 :]})" for word in ("example", "placeholder") for k in range(len(word))),
+    r"(?<=your[_-][a-z_-]{0,40})[a-z_-]",
+    *(f"{run[k]}(?={run[k + 1 : k + 3]})" for run in _ORDERED for k in range(len(run) - 2)),
+))
 MASK = "[secret]"
 
 
@@ -124,7 +133,7 @@ def _random_spans(text: Column) -> Column:
 
     rated = F.transform(_placed(text, CANDIDATE), lambda x: F.struct(x["start"].alias("start"), x["found"].alias("found"), class_bits(x["found"]).alias("bits")))
     candidates = F.filter(rated, lambda x: x["bits"].isNotNull())
-    judged = F.transform(candidates, lambda x: F.struct(x["start"].alias("start"), _random_range(x["found"], x["bits"]).alias("part")))
+    judged = F.transform(candidates, lambda x: F.struct(x["start"].alias("start"), _random_range(F.regexp_replace(x["found"], f"(?i){HARMLESS}", "="), x["bits"]).alias("part")))
     return F.transform(
         F.filter(judged, lambda x: x["part"]["first"].isNotNull()),
         lambda x: _span("entropy", x["start"] + x["part"]["first"], x["start"] + x["part"]["last"] + SPAN),
