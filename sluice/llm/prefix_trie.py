@@ -29,7 +29,7 @@ ROOT = bytes(16)
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The nodes on each conversation's path, root first, from turns sorted by conversation and order."""
     schema = pa.schema([("conv_id", pa.int64()), ("depth", pa.int64()), ("node", pa.binary()), ("parent", pa.binary()),
-                        ("words", pa.int64()), ("total", pa.int64()), ("last", pa.bool_())])
+                        ("words", pa.int64()), ("total", pa.int64()), ("last", pa.bool_())])
     held = None  # a node is the last one if the next row is of another conversation
     for batch in batches:
         found = []
@@ -133,7 +133,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
         F.min("first_id").over(back).alias("conv_id"),
         F.coalesce(F.sum(F.col("weight") * F.col("total")).over(back), F.lit(0)).alias("read"),
         F.coalesce(F.sum(F.when(F.col("owned"), F.col("words"))).over(back), F.lit(0)).alias("once"),
-    )
+    )
     nodes = below.groupBy("node", "parent", "depth").agg(
         F.min("conv_id").alias("conv_id"),
         F.sum("n").alias("n_convs"),

@@ -256,7 +256,7 @@ def fit_whitening(frame: DataFrame, components: int = 8, vector_col: str = "embe
         n, sums, directions,
         np.array([v / (n * n << FRACTION_BITS) for v in values]),
         np.array([v / (trace << FRACTION_BITS) for v in values]),
-    )
+    )
 
 
 def _deviations(whole: np.ndarray, n: int, sums: list[int]) -> list[int]:

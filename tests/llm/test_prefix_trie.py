@@ -36,7 +36,7 @@ def expected(paths: dict[int, list[tuple]]) -> set[tuple]:
         (min(m), len(n), min(members[n[:-1]]) if n else None, len(m), len(children[n]), leaves[n], kept[n],
          hashlib.sha256(digest[n].encode()).hexdigest() if digest[n] else None)
         for n, m in members.items()
-    }
+    }
 
 
 def result(trie, ends) -> set[tuple]:
