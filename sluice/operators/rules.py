@@ -3,9 +3,10 @@
 A catalogue test case carries SQL whose executable core sits between two
 comment markers.  Every core is Spark SQL over a staged view and returns one
 row per staged record: ``uid``, ``rule_id``, ``recordcount`` (0 passes, above 0
-fails) and ``recordstatus``.  Only the core text reaches the Spark driver;
-each core then runs as its own query over the persisted staging table, whose
-Parquet scan reads only the columns the rule uses.
+fails) and ``recordstatus``.  Only the core text reaches the Spark driver.
+Cores that look at one staged record at a time, which is most of them, are
+evaluated together in one scan of the persisted staging table; any other core
+runs as its own query.  Either way only the columns the rules use are read.
 
 The three built-in rules (unique key, not null, non-negative) are column
 expressions and can be evaluated in one scan.
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,18 +97,58 @@ def to_result_contract(rows: DataFrame) -> DataFrame:
     return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RESULT_SCHEMA.fields])
 
 
+def _on_each_row(core: str, view: str, alias: str) -> str:
+    """``core`` as a lateral subquery that sees the current row of ``staged`` as the whole ``view``."""
+    body = core.rstrip().removesuffix(";")
+    return f"LATERAL (WITH {view} AS (SELECT staged.*) SELECT * FROM (\n{body}\n)) AS {alias}({', '.join(RESULT_COLUMNS)})"
+
+
+def is_row_local(spark: SparkSession, core: str, view: str) -> bool:
+    """Whether ``core`` gives exactly one result for each row of ``view``, from that row alone.
+
+    Its analysed plan must be nothing but projections of the view: a filter, join, aggregate, window,
+    subquery or another table shows as a node of its own.  A rule that Spark cannot evaluate row by row,
+    such as one with random values, is not row-local either.
+    """
+    plan = spark.sql(f"EXPLAIN EXTENDED {core}").first()[0]
+    nodes = plan.partition("== Analyzed Logical Plan ==\n")[2].splitlines()[1:]  # the first line is the schema
+    above, found = [], False
+    for line in nodes:
+        node = line.lstrip(" :+-")
+        found = node.startswith(f"View (`{view}`")
+        if found:
+            break
+        above.append(node.partition(" ")[0])
+    if not found or set(above) - {"Project", "SubqueryAlias"}:
+        return False
+    try:
+        spark.sql(f"SELECT rule.* FROM {view} AS staged, {_on_each_row(core, view, 'rule')}")
+    except AnalysisException:
+        return False
+    return True
+
+
 def evaluate_sql_rules(
     spark: SparkSession, staging: DataFrame, view: str, cores: Sequence[str], statuses: Sequence[str] = JUDGED_STATUSES
 ) -> DataFrame:
     """Run each core over ``staging`` registered as ``view``; keep results of judged records.
 
     Outputs are concatenated with duplicates kept.  With no rule the result is
-    empty but typed.
+    empty but typed.  All row-local cores share one scan of ``staging``.
     """
     staging.createOrReplaceTempView(view)
-    out = empty_results(spark)
+    local, out = [], empty_results(spark)
     for core in cores:
-        out = out.unionByName(to_result_contract(spark.sql(core)))
+        rows = to_result_contract(spark.sql(core))
+        if is_row_local(spark, core, view):
+            local.append(core)
+        else:
+            out = out.unionByName(rows)
+    if local:
+        fields = [", ".join(f"'{f.name}', CAST(r{i}.{f.name} AS {f.dataType.simpleString()})" for f in RESULT_SCHEMA) for i in range(len(local))]
+        results = ", ".join(f"named_struct({f})" for f in fields)
+        rules = ", ".join(_on_each_row(core, view, f"r{i}") for i, core in enumerate(local))
+        out = out.unionByName(spark.sql(f"SELECT inline(array({results})) FROM {view} AS staged, {rules}"))
     return out.filter(F.col("recordstatus").isin(*statuses))
 
 
