@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.retention import bad_delete, good_keep, last_manual_window, ledger_delete, staging_keep
-from ..sources.store import TableStore, keep_unless
+from ..sources.store import TableStore, delete_where, keep_unless
 from ..sources.tables import Warehouse
 from ..spec import Run
 from .entities import Entity, judged_schema
-from .gate import LEDGER, SUMMARIES, StepHook, _noop, gate_entity
+from .gate import LEDGER, PARTS, SUMMARIES, StepHook, _noop, gate_entity
 from .staging import stage_entity
 
 STATE_TABLES = ("bad_projects", "bad_budget_requests", LEDGER, SUMMARIES)
@@ -37,19 +37,11 @@ def retention_counts(store: TableStore, name: str, delete: F.Column) -> tuple[in
     return int(totals.before), int(totals.after), current.filter(keep)
 
 
-def delete_rows(store: TableStore, name: str, delete: F.Column, note: str) -> tuple[int, int]:
-    """Rewrite a table without the rows whose delete test is true; unchanged when none is."""
-    before, after, remaining = retention_counts(store, name, delete)
-    if after != before:
-        store.write(name, remaining, note)
-    return before, after
-
-
 def apply_retention(spark: SparkSession, store: TableStore, entity: Entity, run: Run) -> DataFrame:
     """The four retention deletions of a run; one row per table with rows before and after.
 
-    Tables that lose rows are rewritten and committed together; a table that
-    loses none is left as it is.
+    Staging, good and bad tables that lose rows are rewritten and committed together; of the
+    ledger only the parts that lose entries are.  A table that loses none is left as it is.
     """
     note = run.trigger_id(entity.staging_table)
     manual = last_manual_window(spark, store.read(SUMMARIES), entity.staging_table)
@@ -57,7 +49,6 @@ def apply_retention(spark: SparkSession, store: TableStore, entity: Entity, run:
         (entity.staging_table, ~staging_keep(run.schedule_window)),
         (entity.good_table, ~good_keep(run.retention_window, manual)),
         (entity.bad_table, bad_delete()),
-        (LEDGER, ledger_delete()),
     ]
     report, rewrites = [], {}
     for name, delete in steps:
@@ -67,6 +58,7 @@ def apply_retention(spark: SparkSession, store: TableStore, entity: Entity, run:
             rewrites[name] = remaining
     if rewrites:
         store.write_many(rewrites, note)
+    report.append((LEDGER, *delete_where(store, LEDGER, ledger_delete(), note, PARTS[LEDGER])[:2]))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
 
 

@@ -26,7 +26,7 @@ from ..operators.verdict import (
     record_verdicts,
     run_counts,
 )
-from ..sources.store import TableStore, append, key_counts, replace, upsert
+from ..sources.store import TableStore, append, hashed_parts, key_counts, replace, upsert
 from ..sources.tables import Warehouse
 from ..spec import Run
 from .entities import Entity, judged_schema
@@ -34,6 +34,8 @@ from .entities import Entity, judged_schema
 LEDGER = "quality_ledger"
 SUMMARIES = "run_summaries"
 LEDGER_KEYS = ("uid", "rule_id")
+#: State tables that runs change in parts: the ledger by record, the run history by run.
+PARTS = {LEDGER: hashed_parts("uid", 32), SUMMARIES: "trigger_id"}
 
 StepHook = Callable[[str], None]
 
@@ -74,7 +76,7 @@ def gate_entity(
     results = replace(store, f"{entity.staging_table}_results", rule_results(spark, wh, staging, entity), trigger_id)
 
     counts = key_counts(results, LEDGER_KEYS)
-    upsert(store, LEDGER, results.select(*LEDGER_KEYS, "recordcount"), LEDGER_KEYS, trigger_id, counts=counts)
+    upsert(store, LEDGER, results.select(*LEDGER_KEYS, "recordcount"), LEDGER_KEYS, trigger_id, counts=counts, part=PARTS[LEDGER])
     after_step("ledger")
 
     dimension = wh.rule_dimension
@@ -90,7 +92,7 @@ def gate_entity(
         after_step("route")
         counts = run_counts(verdicts).first().asDict()
         summary = run_summary(run, entity.staging_table, counts, business_rule_fail_counts(business_rule_failures(meta)))
-    append(store, SUMMARIES, summary, id_column="trigger_id", note=trigger_id)
+    append(store, SUMMARIES, summary, id_column="trigger_id", note=trigger_id, part=PARTS[SUMMARIES])
     after_step("summary")
     if verdicts is not None:
         verdicts = verdicts.unpersist()

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from ..operators.retention import bad_delete, good_keep, last_manual_window, ledger_delete, staging_keep
 from ..session import workspace
-from ..sources.store import TableStore, upsert
+from ..sources.store import TableStore, delete_where, upsert
 from ..sources.tables import Warehouse
 from ..spec import Run, add_months
 from .cycle import apply_retention, open_store, run_cycle
 from .entities import BUDGET_REQUEST, MONTHLY_PAYMENT, PAYMENT_SOURCE, PROJECT, Entity
-from .gate import LEDGER, LEDGER_KEYS, SUMMARIES, gate_entity, rule_results
+from .gate import LEDGER, LEDGER_KEYS, PARTS, SUMMARIES, gate_entity, rule_results
 from ..operators.conform import violation_rows
 from .staging_sql import (
     BUDGET_REQUEST_JOINED,
@@ -158,7 +158,7 @@ def ledger_after_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The shared ledger after upserting the scheduled run's project results on (uid, rule_id)."""
     wh, store = staged(spark, root, PROJECT, SCHEDULED, "ledger_upsert")
     results = rule_results(spark, wh, store.read(PROJECT.staging_table), PROJECT)
-    return upsert(store, LEDGER, results.select(*LEDGER_KEYS, "recordcount"), LEDGER_KEYS)
+    return upsert(store, LEDGER, results.select(*LEDGER_KEYS, "recordcount"), LEDGER_KEYS, part=PARTS[LEDGER])
 
 
 def routed_projects(spark: SparkSession, root: str) -> DataFrame:
@@ -175,10 +175,7 @@ def routed_projects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _after_delete(store: TableStore, name: str, delete: F.Column) -> DataFrame:
-    from .cycle import delete_rows
-
-    delete_rows(store, name, delete, "retention")
-    return store.read(name)
+    return delete_where(store, name, delete, "retention", PARTS.get(name))[2]
 
 
 def retained_staging(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The state store and its sinks on rows built here."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
-from sluice.sources.store import TableStore, append, delete_where, replace, upsert
+from sluice.sources.store import TableStore, append, delete_where, hashed_parts, replace, upsert
 
 
 def rows(df):
@@ -60,3 +63,56 @@ def test_reopened_store_sees_committed_versions(spark, tmp_path):
     reopened = TableStore(spark, store.root)
     assert rows(reopened.read("t")) == [(2,)] and reopened.version("t") == 2
     assert rows(reopened.read("a")) == [(3,)] and rows(reopened.read("b")) == [(4,)]
+
+
+def files(store: TableStore) -> dict[str, int]:
+    """Data files of the store's tables, with the times of their last change."""
+    return {str(f): f.stat().st_mtime_ns for f in Path(store.root).glob("t/**/*.parquet")}
+
+
+@pytest.fixture()
+def split(spark, tmp_path):
+    """A table of 40 keys in 8 parts, and the expression that splits it."""
+    part = hashed_parts("k", 8)
+    store = TableStore(spark, str(tmp_path / "s"), {"t": spark.createDataFrame([(i, "old") for i in range(39)], "k long, s string")})
+    upsert(store, "t", spark.createDataFrame([(39, "old")], "k long, s string"), ["k"], part=part)
+    assert len({Path(f).parent for f in files(store)}) > 4
+    return store, part
+
+
+def test_an_upsert_of_one_record_leaves_other_parts_untouched(spark, split):
+    store, part = split
+    before = files(store)
+    new = spark.createDataFrame([(7, None)], "k long, s string")
+    for _ in range(2):  # a retry changes nothing
+        table = upsert(store, "t", new, ["k"], part=part)
+        assert rows(table) == sorted([(i, "old") for i in range(40) if i != 7] + [(7, None)], key=repr)
+    replaced = {Path(f).parent.name for f in before.keys() ^ files(store).keys()}
+    assert len(replaced) == 1
+    assert all(files(store)[f] == t for f, t in before.items() if Path(f).parent.name not in replaced)
+    assert rows(TableStore(spark, store.root).read("t")) == rows(table)
+
+
+def test_parts_that_lose_all_rows_stay_empty(spark, split):
+    store, part = split
+    before, after, table = delete_where(store, "t", F.col("k") != 7, part=part)
+    assert (before, after, rows(table)) == (40, 1, [(7, "old")])
+    assert delete_where(store, "t", F.lit(True), part=part)[2].isEmpty()
+    assert rows(upsert(store, "t", spark.createDataFrame([(1, "new")], "k long, s string"), ["k"], part=part)) == [(1, "new")]
+
+
+def test_a_change_stopped_between_parts_is_completed_by_a_retry(spark, split):
+    store, part = split
+    new = [(i, "new") for i in range(40)]
+    half = spark.createDataFrame([r for r in new if r[0] % 2], "k long, s string")
+    upsert(store, "t", half, ["k"], part=part)  # what a stopped upsert of all may have left
+    assert rows(upsert(TableStore(spark, store.root), "t", spark.createDataFrame(new, half.schema), ["k"], part=part)) == sorted(new, key=repr)
+
+
+def test_append_to_parts_skips_stored_ids(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"), {"t": spark.createDataFrame([("r1", 1)], "id string, n long")})
+    more = spark.createDataFrame([("r1", 9), ("r2", 2), ("r2", 3)], "id string, n long")
+    for _ in range(2):
+        assert rows(append(store, "t", more, id_column="id", part="id")) == [("r1", 1), ("r2", 2), ("r2", 3)]
+    with pytest.raises(ValueError, match="id column"):
+        append(store, "t", more, part="n")
