@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,11 @@ def open_store(spark: SparkSession, wh: Warehouse, root: str, entities: tuple[En
     return TableStore(spark, root, seeds)
 
 
-def retention_counts(store: TableStore, name: str, delete: F.Column) -> tuple[int, int, DataFrame]:
-    """Rows before and after deleting those whose test is true, and the remaining rows."""
-    current = store.read(name)
-    keep = keep_unless(delete)
-    totals = current.agg(F.count(F.lit(1)).alias("before"), F.count_if(keep).alias("after")).first()
-    return int(totals.before), int(totals.after), current.filter(keep)
+def rows_kept(tables: dict[str, tuple[DataFrame, F.Column]]) -> dict[str, tuple[int, int]]:
+    """For each table's rows and delete test: how many rows there are, and how many stay.  One pass over all tables."""
+    marks = [rows.select(F.lit(name).alias("name"), keep_unless(delete).alias("kept")) for name, (rows, delete) in tables.items()]
+    totals = reduce(DataFrame.unionByName, marks).groupBy("name").agg(F.count(F.lit(1)).alias("before"), F.count_if("kept").alias("after"))
+    return {name: (0, 0) for name in tables} | {r.name: (r.before, r.after) for r in totals.collect()}
 
 
 def apply_retention(spark: SparkSession, store: TableStore, entity: Entity, run: Run) -> DataFrame:
@@ -50,12 +51,10 @@ def apply_retention(spark: SparkSession, store: TableStore, entity: Entity, run:
         (entity.good_table, ~good_keep(run.retention_window, manual)),
         (entity.bad_table, bad_delete()),
     ]
-    report, rewrites = [], {}
-    for name, delete in steps:
-        before, after, remaining = retention_counts(store, name, delete)
-        report.append((name, before, after))
-        if after != before:
-            rewrites[name] = remaining
+    tables = {name: (store.read(name), delete) for name, delete in steps}
+    counts = rows_kept(tables)
+    report = [(name, *counts[name]) for name in tables]
+    rewrites = {name: rows.filter(keep_unless(delete)) for name, (rows, delete) in tables.items() if counts[name][0] != counts[name][1]}
     if rewrites:
         store.write_many(rewrites, note)
     report.append((LEDGER, *delete_where(store, LEDGER, ledger_delete(), note, PARTS[LEDGER])[:2]))

@@ -143,7 +143,8 @@ class TableStore:
             version = self.version(name) + 1
             self._commit({name: (version, path)}, note)
             self._current[name] = (version, path)
-            self._schemas.pop(name, None)
+            fields = [f for f in split.schema.fields if f.name != PART]
+            self._schemas[name] = T.StructType([*fields, T.StructField(PART, T.StringType())])
             return self.read(name)
         parts = [r[0] for r in changed.select(part_of(part)).distinct().collect()]
         if not parts:
