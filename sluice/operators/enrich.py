@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .versions import latest_per_key
@@ -107,6 +107,32 @@ def join_latest_chain(rows: DataFrame, hops: Sequence[Hop], keep: Callable[[Data
     return rows
 
 
+def join_known_at(
+    rows: DataFrame, key: str, time: str, related: DataFrame, related_key: str, related_time: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add ``known``: a struct of ``related_time`` and ``columns`` from the newest related row of each row's own time.
+
+    That is the related row with the greatest struct among those not later than the row; related rows
+    without a time are known from the start and are the oldest.  Null when none was known.
+
+    No pair of a row and a related row is ever formed: both lie in one order of time, and a running maximum
+    goes over it day by day.  What earlier days knew is carried over, so a key's history is shared by many tasks.
+    """
+    known = F.struct(F.col(related_time), *(F.col(c) for c in columns if c != related_time))
+    day = F.coalesce(F.to_date("_at"), F.lit("0001-01-01").cast("date")).alias("_day")
+    news = related.where(F.col(related_key).isNotNull()).select(F.col(related_key).alias("_key"), F.col(related_time).alias("_at"), known.alias("_known"))
+    asked = rows.select(F.col(key).alias("_key"), F.col(time).alias("_at"), F.struct(*rows.columns).alias("_row"))
+    both = news.withColumn("_row", F.lit(None).cast(asked.schema["_row"].dataType)).unionByName(asked, allowMissingColumns=True).withColumn("_day", day)
+    days = both.groupBy("_key", "_day").agg(F.max("_known").alias("_last"))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(F.col("_key").alias("_of"), F.col("_day").alias("_on"), F.max("_last").over(earlier).alias("_before"))
+    # Related rows come first among those of one time.
+    today = Window.partitionBy("_key", "_day").orderBy(F.col("_at").asc_nulls_first(), F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_today", F.max("_known").over(today)).where("_row is not null")
+    joined = found.join(carried, F.col("_key").eqNullSafe(F.col("_of")) & (F.col("_day") == F.col("_on")), "left")
+    return joined.select("_row.*", F.coalesce("_today", "_before").alias("known"))
+
+
 def probe_parent(children: DataFrame, fk: str, parents: DataFrame, parent_key: str, alias: str) -> DataFrame:
     """Add ``alias``: the foreign key when some parent row carries it, else null."""
     # distinct: a parent stored in many versions must not repeat the child row

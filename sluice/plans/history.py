@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.enrich import Hop, join_latest_chain, join_latest_child, join_lookup, prefixed, probe_parent
+from ..functions.windows import recency
+from ..operators.conform import round_money
+from ..operators.enrich import Hop, join_known_at, join_latest_chain, join_latest_child, join_lookup, prefixed, probe_parent
 from ..operators.enrich import repeated_lookup_keys as lookup_key_repeats
 from ..operators.selection import IN_REQUESTED, IN_SCHEDULE, IS_REPROCESS, changed_in_window, select_incremental
 from ..operators.versions import duplicated_count, latest_per_key, version_counts
@@ -81,6 +83,47 @@ def latest_budget_per_project(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("projectid", *[f"budget_request_versions_{c}" for c in columns])
 
 
+def requests_known_at_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every project version with the budget request that was newest when it was saved.
+
+    Staging takes the newest request of all time, which may have come later.
+    """
+    wh = Warehouse(spark, root)
+    time = recency(F.col("updateddate"), F.col("createddate"))
+    versions = wh.project_versions.select("projectid", time.alias("version_time")).distinct()
+    columns = ["integrationareatext", "projectstartdate", "projectenddate"]
+    requests = wh.budget_request_versions.withColumn("request_time", time)
+    known = join_known_at(versions, "projectid", "version_time", requests, "projectid", "request_time", ["budgetrequestid", *columns])
+    return known.select(
+        "projectid", "version_time", "known.budgetrequestid", "known.request_time",
+        *(F.col(f"known.{c}").alias(f"budget_request_versions_{c}") for c in columns),
+    )
+
+
+def project_money_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Money requested, paid and funded per project and year, from the newest row of each record.
+
+    Amounts are rounded as staging rounds them, and those that do not fit are null.  A source counts for the
+    project and year of its payment.  Each column adds up to the total of its table's rows.
+    """
+    wh = Warehouse(spark, root)
+    payment = "projectbuildingmonthlypaymentid"
+
+    def amounts(rows: DataFrame, year: str, amount: str, name: str) -> DataFrame:
+        return rows.select("projectid", F.col(year).alias("year"), round_money(F.col(amount)).alias(name))
+
+    requests = latest_per_key(wh.budget_request_versions, ["budgetrequestid"]).where(~F.coalesce("isdeleted", F.lit(False)))
+    payments = latest_per_key(wh.monthly_payments, [payment])
+    sources = latest_per_key(wh.payment_sources, [payment]).join(payments.select(payment, "projectid", "paymentyear"), payment, "left")
+    columns = ["requested", "paid", "funded"]
+    rows = (
+        amounts(requests, "fiscalyear", "budgetrequested", "requested")
+        .unionByName(amounts(payments, "paymentyear", "paidamount", "paid"), allowMissingColumns=True)
+        .unionByName(amounts(sources, "paymentyear", "sourceamount", "funded"), allowMissingColumns=True)
+    )
+    return rows.groupBy("projectid", "year").agg(*(F.sum(c).cast("decimal(28,2)").alias(c) for c in columns))
+
+
 def latest_payment_chain(spark: SparkSession, root: str) -> DataFrame:
     """Every project -> newest monthly payment -> its newest funding source -> code detail rows."""
     wh = Warehouse(spark, root)
@@ -239,3 +282,39 @@ UNION ALL
 SELECT 'gs_code_details', gscodedetailid, CAST(count(*) AS BIGINT)
 FROM gs_code_details GROUP BY gscodedetailid HAVING count(*) > 1
 """
+
+REQUESTS_KNOWN_SQL = """
+WITH v AS (SELECT DISTINCT projectid, coalesce(updateddate, createddate) AS version_time FROM project_versions),
+r AS (SELECT *, coalesce(updateddate, createddate) AS request_time FROM budget_request_versions),
+j AS (SELECT v.projectid, v.version_time, r.budgetrequestid, r.request_time, r.integrationareatext, r.projectstartdate,
+        r.projectenddate, row_number() OVER (PARTITION BY v.projectid, v.version_time ORDER BY r.request_time DESC NULLS LAST,
+          r.budgetrequestid DESC NULLS LAST, r.integrationareatext DESC NULLS LAST, r.projectstartdate DESC NULLS LAST,
+          r.projectenddate DESC NULLS LAST) AS rn
+      FROM v LEFT JOIN r ON r.projectid = v.projectid AND (r.request_time IS NULL OR r.request_time <= v.version_time))
+SELECT projectid, version_time, budgetrequestid, request_time, integrationareatext AS budget_request_versions_integrationareatext,
+  projectstartdate AS budget_request_versions_projectstartdate, projectenddate AS budget_request_versions_projectenddate
+FROM j WHERE rn = 1
+"""
+
+
+def _newest(table: str, key: str) -> str:
+    order = newest_first([c for c in _columns(table, key)])
+    return f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn FROM {table}) WHERE rn = 1)"
+
+
+def _money(column: str) -> str:
+    return f"CASE WHEN abs({column}) < 1e16 THEN CAST(CAST({column} AS VARCHAR) AS DECIMAL(18, 2)) END"
+
+
+PROJECT_MONEY_SQL = f"""
+WITH p AS {_newest("monthly_payments", "projectbuildingmonthlypaymentid")},
+s AS {_newest("payment_sources", "projectbuildingmonthlypaymentid")},
+r AS {_newest("budget_request_versions", "budgetrequestid")},
+m AS (
+  SELECT projectid, fiscalyear AS year, {_money("budgetrequested")} AS requested, NULL AS paid, NULL AS funded
+  FROM r WHERE isdeleted IS NOT TRUE
+  UNION ALL SELECT projectid, paymentyear, NULL, {_money("paidamount")}, NULL FROM p
+  UNION ALL SELECT p.projectid, p.paymentyear, NULL, NULL, {_money("s.sourceamount")}
+  FROM s LEFT JOIN p ON p.projectbuildingmonthlypaymentid = s.projectbuildingmonthlypaymentid)
+SELECT projectid, year, sum(requested) AS requested, sum(paid) AS paid, sum(funded) AS funded FROM m GROUP BY projectid, year
+"""

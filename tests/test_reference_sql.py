@@ -33,6 +33,8 @@ CASES = [
     (history.progress_status_of_latest, history.JOIN_PROGRESS_STATUS_SQL),
     (history.orphan_budget_requests, history.ORPHAN_BUDGET_REQUESTS_SQL),
     (history.repeated_lookup_keys, history.REPEATED_LOOKUP_KEYS_SQL),
+    (history.requests_known_at_versions, history.REQUESTS_KNOWN_SQL),
+    (history.project_money_by_year, history.PROJECT_MONEY_SQL),
     (rulebook.unique_key_results, rulebook.UNIQUE_KEY_RESULTS_SQL),
     (rulebook.planday_not_null_results, rulebook.PLANDAY_NOT_NULL_RESULTS_SQL),
     (rulebook.planday_non_negative_results, rulebook.PLANDAY_NON_NEGATIVE_RESULTS_SQL),
