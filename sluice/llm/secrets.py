@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.text_columns import once
+from sluice.llm.text_columns import once, part, running, stretches
 
 #: Kind: pattern, the group whose length counts, and its least length.  Kinds rank in this order.
 PATTERNS = {
@@ -53,17 +53,19 @@ MASK = "[secret]"
 
 def _placed(text: Column, pattern: str) -> Column:
     """``start, end, found`` of every match, in code points: matches and the gaps between them add up."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
+    nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.when(part["found"].isNotNull(), F.array(F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"))))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.coalesce(span, nothing["spans"])).alias("spans"))
+    def places(parts: Column) -> Column:
+        ends = running(
+            parts, F.struct(F.lit(0), F.lit(0)), lambda at, x: once(at["end"] + F.length(x["gap"]), lambda start: F.struct(start, start + F.coalesce(F.length(x["found"]), F.lit(0)))),
+            "struct<start:int,end:int>",
+        )
+        placed = F.zip_with(ends, parts, lambda at, x: F.struct(at["start"].alias("start"), at["end"].alias("end"), x["found"].alias("found")))
+        return F.filter(placed, lambda x: x["found"].isNotNull())
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, nothing, step, lambda state: state["spans"])).otherwise(nothing["spans"])
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
+    return F.when(text.rlike(pattern), once(parts, places)).otherwise(nothing)
 
 
 def _spread(n: Column) -> Column:
@@ -184,17 +186,17 @@ def masked(text: Column) -> Column:
     """The text with ``MASK`` in place of every finding; findings that overlap share one mask."""
 
     def rebuilt(spans: Column) -> Column:
-        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("reach"))
+        # Where each finding begins to add to those before it: ``clear`` is how far they reach.
+        reached = running(
+            spans, F.struct(F.lit(0), F.lit(0), F.lit(0)), lambda at, x: F.struct(at["reach"], x["start"], F.greatest(at["reach"], x["end"])), "struct<clear:int,start:int,reach:int>"
+        )
 
-        def step(state: Column, x: Column) -> Column:
-            between = F.substring(text, state["reach"] + 1, x["start"] - state["reach"])
-            return F.struct(
-                F.when(x["start"] >= state["reach"], F.concat(state["text"], between, F.lit(MASK))).otherwise(state["text"]).alias("text"),
-                F.greatest(state["reach"], x["end"]).alias("reach"),
-            )
+        def joined(pieces: Column, found: Column) -> Column:
+            apart = F.filter(found, lambda x: x["start"] >= x["clear"])
+            end = F.element_at(found, -1)["reach"]
+            return F.concat(F.array_join(F.transform(apart, lambda x: F.concat(part(pieces, x["clear"], x["start"]), F.lit(MASK))), ""), F.substring(text, end + 1, F.length(text)))
 
-        rest = F.aggregate(spans, start, step, lambda s: F.concat(s["text"], F.substring(text, s["reach"] + 1, F.length(text))))
-        return F.when(F.size(spans) == 0, text).otherwise(rest)
+        return F.when(F.size(spans) == 0, text).otherwise(once(reached, lambda found: once(stretches(text), lambda pieces: joined(pieces, found))))
 
     return F.when(text.isNotNull(), once(secret_spans(text), rebuilt))
 
