@@ -9,9 +9,9 @@ follows only edges that differ from its own distance to the node by at most the
 3. Each shard is a tree that its own members search.  A member within the radius of a node is linked
    with everything at edges up to the radius there and need not follow those, so a cluster of near
    copies costs about as much as its size.
-4. A large shard is split into pages with a tree each.  A page's tree goes to the members of the other
-   pages, but only to those farther than the radius from the shard's commonest fingerprint: the
-   others are all linked through it.
+4. A large shard is split into pages with a tree each.  Members of the other pages are sent to a page's
+   tree, but only those farther than the radius from the shard's commonest fingerprint: the others
+   are all linked through it.
 """
 
 from __future__ import annotations
