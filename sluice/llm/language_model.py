@@ -190,7 +190,7 @@ def _word_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
 def _runs(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each key of a sorted array and where it stands."""
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    for a, b in zip(starts, np.append(starts[1:], len(keys)), strict=True):
+    for a, b in zip(starts, np.append(starts, len(keys))[1:], strict=True):
         yield int(keys[a]), slice(a, b)
 
 
