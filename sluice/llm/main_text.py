@@ -117,8 +117,11 @@ MARKUP = re.compile(
 )
 #: Elements that stay within a line of text; all others end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym audio b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math meter output picture progress q rb rp rt rtc ruby"
+    " s samp small source span strike strong sub sup time track tt u var video wbr".split()
 )
+#: The next start or end of a link.
+LINK = re.compile(r"<(/?)a\b", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SIDE_ELEMENTS = frozenset("nav footer aside form dialog menu".split())
 #: Those whose articles are not the page's own; a form may be wrapped around a whole page.
@@ -146,6 +149,8 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, int, int, int]]:
     open_elements: list[tuple[str, int, int, int]] = []  # name, and what holds for blocks inside
     parts: list[str] = []
     linked = in_link = at = parts_named = 0
+    around_link = 0  # open elements around a link
+    closes = False  # whether the link has an end; only then it may hold whole blocks
     article_seen = False
 
     def closed() -> Iterator[tuple[str, int, int, int, int, int]]:
@@ -164,20 +169,22 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, int, int, int]]:
         if not name:
             continue
         if name == "a":
-            in_link = not end
+            following = None if end else LINK.search(page, at)
+            in_link, around_link, closes = not end, len(open_elements), bool(following and following[1])
         if name == "br":
             parts.append(" ")
         if name in INLINE:
             continue
         yield from closed()
-        parts, linked, in_link = [], 0, 0
+        parts, linked = [], 0
         if end:
             names = [x[0] for x in open_elements]
             if name in names:
                 del open_elements[len(names) - 1 - names[::-1].index(name) :]
-        elif name not in VOID:
-            if name == "p" and open_elements and open_elements[-1][0] == "p":
-                open_elements.pop()
+        elif name == "p" and open_elements and open_elements[-1][0] == "p":
+            open_elements.pop()
+        in_link = in_link and closes and len(open_elements) >= around_link
+        if not end and name not in VOID:
             _, article, side, named = open_elements[-1] if open_elements else ("", 0, 0, 0)
             called = " ".join(x.strip("\"'") for x in NAMED.findall(rest)) if rest.strip() else ""
             comments = bool(called) and name not in ("html", "body", "main") and bool(COMMENTS_NAME.search(called))
