@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans.cycle import open_store, run_cycle
 from sluice.plans.entities import PROJECT
+from sluice.plans.jobs import ledger_after_upsert
 from sluice.sources.store import TableStore
 from sluice.sources.tables import Warehouse
 from sluice.spec import Run
@@ -71,6 +72,14 @@ def test_scheduled_run_routes_each_key_once(spark, tmp_path, april_warehouse):
     assert bad_rows == {3: "PlanDay is missing", 4: "PlanDay is negative "}
 
 
+def test_ledger_takes_the_results_of_the_run(spark, april_warehouse):
+    ledger = {(r.uid, r.rule_id): r.recordcount for r in ledger_after_upsert(spark, april_warehouse).collect()}
+    assert ledger == {
+        ("1", "R_A"): 0, ("1", "R_B"): 0, ("2", "R_A"): 0, ("2", "R_B"): 0, ("3", "R_A"): 1, ("3", "R_B"): 0, ("4", "R_A"): 0, ("4", "R_B"): 1,
+        ("77", "R_X"): 2,
+    }
+
+
 def test_retry_changes_nothing(spark, tmp_path, april_warehouse):
     wh = Warehouse(spark, april_warehouse)
     store = open_store(spark, wh, str(tmp_path / "state"), (PROJECT,))
