@@ -41,23 +41,24 @@ def great_circle(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
 def nearest_places(places: DataFrame, folder: str) -> DataFrame:
     """``id, other, distance`` (in Earth radii) for each of the distinct ``places`` (``id, lat, lon``); exact.
 
-    Space is cut into cubes as wide as the search reaches, so whatever is in reach lies in the 27 around a
-    place.  Places with a neighbour in reach are done; the others search again with a larger reach.  They
-    are farther apart than the last reach, so only so many fit into a cube, and each round compares a
-    place with a bounded number of them, however crowded it is.
+    Space is cut into cubes four times as wide as the search reaches, so whatever is in reach of a place lies
+    in at most 8 of them, and mostly in 1 to 4.  Places with a neighbour in reach are done; the others search
+    again with a larger reach.  They are farther apart than the last reach, so only so many fit into a cube,
+    and each round compares a place with a bounded number of them, however crowded it is.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     places.withColumns(axes).write.parquet(f"{folder}/places")
     everywhere = places.sparkSession.read.parquet(f"{folder}/places")
     open_places, found = everywhere, None
-    around = F.array(*(F.lit(k) for k in (-1, 0, 1)))
     for step, reach in enumerate(REACHES):
-        cell = [F.floor(F.col(a) / reach).alias(f"c{a}") for a in "xyz"]
+        width, near = 4 * reach, 1.001 * reach  # a little more than the reach, for rounding
+        cell = [F.floor(F.col(a) / width).alias(f"c{a}") for a in "xyz"]
         others = everywhere.select(F.col("id").alias("other"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), *cell)
-        asking = open_places.select("id", "lat", "lon", *cell)
+        asking = open_places
         for a in "xyz":
-            asking = asking.withColumn("by", F.explode(around)).withColumn(f"c{a}", F.col(f"c{a}") + F.col("by")).drop("by")
+            ends = F.array(F.floor((F.col(a) - near) / width), F.floor((F.col(a) + near) / width))
+            asking = asking.withColumn(f"c{a}", F.explode(F.array_distinct(ends)))
         distance = great_circle(*(F.col(c) for c in ("lat", "lon", "other_lat", "other_lon")))
         met = asking.join(others, ["cx", "cy", "cz"]).where("id <> other").groupBy("id").agg(F.min(F.struct(distance.alias("distance"), "other")).alias("best"))
         met = met.where((F.col("best.distance") <= reach) | F.lit(reach == REACHES[-1])).select("id", "best.other", "best.distance")
