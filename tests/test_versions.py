@@ -4,9 +4,10 @@ import random
 from datetime import datetime, timedelta
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from sluice.operators.selection import select_incremental
-from sluice.operators.versions import latest_per_key
+from sluice.operators.versions import latest_per_key, sifted
 from sluice.spec import Run
 
 
@@ -60,6 +61,16 @@ def test_latest_per_key_ignores_partitioning(spark):
     assert one == many
 
 
+def test_wide_rows_are_sifted_without_losing_any(spark):
+    rows = spark.range(20000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.lit("x").alias("label"))
+    wanted = spark.range(0, 20000, 100).select(F.when(F.col("id") > 0, F.col("id")).alias("w"))
+    left = {r.k for r in sifted(rows, [F.col("k")], wanted, [F.col("w")]).collect()}
+    assert left >= {None, *range(100, 20000, 100)}
+    assert len(left) < 220
+    df = spark.createDataFrame(_history(), SCHEMA)
+    assert sorted(latest_per_key(df, ["k"], wide=True).collect()) == sorted(latest_per_key(df, ["k"]).collect())
+
+
 def test_window_is_tested_on_the_newest_version_only(spark):
     # created 2025-01-01; versions updated 2026-03-10 and 2026-04-02: the newest is outside March
     rows = [
