@@ -12,7 +12,7 @@ from sluice.sources.schemas import DECLARED
 LINK = "<#E::table::dqsvc.stagingdb.staging.stg_project>"
 
 
-def _core(rule: str, condition: str) -> str:
+def rule_core(rule: str, condition: str) -> str:
     return (
         "SELECT COUNT(*) FROM (\n/*__DQ_CORE_START__*/\n"
         f"SELECT CAST(projectid AS STRING) AS uid, '{rule}' AS rule_id,\n"
@@ -23,10 +23,10 @@ def _core(rule: str, condition: str) -> str:
 
 CATALOG = [
     {"testcaseid": "t1", "name": "planday missing", "entitylink": LINK, "testdefinition": "tableCustomSQLQuery",
-     "parametervalues": [{"name": "sqlExpression", "value": _core("R_A", "planday IS NULL")}], "page": 1},
+     "parametervalues": [{"name": "sqlExpression", "value": rule_core("R_A", "planday IS NULL")}], "page": 1},
     {"testcaseid": "t2", "name": "planday negative", "entitylink": LINK, "testdefinition": "tableCustomSQLQuery",
      "parametervalues": [{"name": "strategy", "value": "COUNT"},
-                         {"name": "sqlExpression", "value": _core("R_B", "planday < 0")}], "page": 2},
+                         {"name": "sqlExpression", "value": rule_core("R_B", "planday < 0")}], "page": 2},
     {"testcaseid": "t3", "name": "draft", "entitylink": LINK, "testdefinition": "tableCustomSQLQuery",
      "parametervalues": [{"name": "sqlExpression", "value": "SELECT 1"}], "page": 2},
 ]
