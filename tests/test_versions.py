@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 from pyspark.sql import functions as F
 
+from sluice.operators.enrich import latest_related
 from sluice.operators.selection import select_incremental
 from sluice.operators.versions import latest_per_key, sifted
 from sluice.spec import Run
@@ -71,6 +72,38 @@ def test_wide_rows_are_sifted_without_losing_any(spark):
     assert sorted(latest_per_key(df, ["k"], wide=True).collect()) == sorted(latest_per_key(df, ["k"]).collect())
 
 
+def test_wanted_keys_get_their_newest_version_and_count(spark):
+    rows = [*_history(), (None, datetime(2026, 3, 1), None, "old", 1), (None, datetime(2026, 3, 2), None, "new", 2)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    wanted = spark.createDataFrame([(0,), (5,), (5,), (7,), (None,), (12345,)], "k int")
+    every = {r.k: r for r in latest_per_key(df, ["k"], count_as="versions").collect()}
+    for wide in (False, True):
+        got = latest_per_key(df, ["k"], count_as="versions", among=wanted, wide=wide).collect()
+        assert len(got) == 4
+        assert {r.k: r for r in got} == {k: every[k] for k in (0, 5, 7, None)}
+
+
+def test_only_histories_of_wanted_keys_are_shuffled_and_full_rows_once(spark, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    df, wanted = spark.createDataFrame(_history(), SCHEMA), spark.createDataFrame([(5,)], "k long")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        latest_per_key(df, ["k"], among=wanted, wide=True).explain("formatted")
+        rows = capsys.readouterr().out
+        latest_related(df, "k", "t", ["k", "label"], restrict=wanted).explain("formatted")
+        related = capsys.readouterr().out
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for plan in (rows, related):
+        # Full rows leave the scan's tasks only after they were aggregated, one for each key.
+        shuffled = [part.split("Input", 1)[1].splitlines()[0] for part in plan.split("\n\n") if ") Exchange" in part and "Input" in part]
+        assert shuffled and not [columns for columns in shuffled if "label#" in columns]
+        assert "BroadcastHashJoin LeftSemi" in plan  # passes over other keys; joins of two shuffled sides are merges here
+
+
 def test_window_is_tested_on_the_newest_version_only(spark):
     # created 2025-01-01; versions updated 2026-03-10 and 2026-04-02: the newest is outside March
     rows = [
